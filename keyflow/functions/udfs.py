@@ -16,6 +16,7 @@ Python functions run outside whole-stage code generation, so they are Arrow-batc
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
 import pyarrow as pa
@@ -39,11 +40,15 @@ def register_length(spark: SparkSession, name: str = "str_len") -> None:
 
 @pandas_udf(DoubleType())
 def merge_mean_states(sums: pd.Series, counts: pd.Series) -> float | None:
-    """Merge (sum, count) states of one group and evaluate the mean; no values gives null."""
-    n = counts.sum()
+    """Merge (sum, count) states of one group and evaluate the mean; no values gives null.
+
+    Partial sums are added as exact decimals, so the merge order cannot change the mean.
+    """
+    n = int(counts.sum())
     if n == 0:
         return None
-    return float(sums.sum()) / float(n)
+    total = sum((Decimal(v) for v in sums.dropna()), Decimal(0))
+    return float(total / n)
 
 
 def register_mean(spark: SparkSession, name: str = "my_avg") -> None:
