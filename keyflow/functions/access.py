@@ -17,11 +17,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.functions.numbers import is_integer_text, parse_int
+from keyflow.functions.columns import computed_once
+from keyflow.functions.numbers import parse_int
 from keyflow.functions.text import split_first, trim_blanks
 
 FIELD_SEPARATOR = "##"
 FIELD_COUNT = 5
+PARSED_COLUMNS = [
+    "ip", "time_text", "request", "status", "bytes", "event_time", "well_formed", "valid"
+]
 TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
@@ -54,32 +58,36 @@ def with_access_fields(df: DataFrame, value: str = "value") -> DataFrame:
     Added columns: ``ip`` (trimmed), ``time_text``, ``event_time`` (UTC timestamp),
     ``request`` (trimmed), ``status`` (int), ``bytes`` (bigint, null for ``-``),
     ``well_formed`` and ``valid`` (never null). Parsed columns are null unless the
-    line is well formed.
+    line has five fields; filter on the flags.
+
+    The parse is built in flat stages (split once, trim each field once, type each
+    field once, then the flags from those columns), and the parsed columns are
+    computed once per row, so a later filter on a flag repeats no split or regex.
     """
     parts = F.split(F.col(value), FIELD_SEPARATOR)
     five = F.coalesce(F.size(parts) == FIELD_COUNT, F.lit(False))
-
-    def field(i: int) -> Column:
-        return F.when(five, trim_blanks(F.get(parts, i)))
-
-    status_text, bytes_text = field(3), field(4)
-    status_ok = is_integer_text(status_text) & parse_int(status_text, "int").isNotNull()
-    bytes_ok = (bytes_text == F.lit("-")) | (
-        is_integer_text(bytes_text) & parse_int(bytes_text, "bigint").isNotNull()
+    fields = df.withColumn("_f", F.when(five, parts))
+    fields = fields.withColumns(
+        {
+            "ip": trim_blanks(F.get(F.col("_f"), 0)),
+            "time_text": trim_blanks(F.get(F.col("_f"), 1)),
+            "request": trim_blanks(F.get(F.col("_f"), 2)),
+            "_status_text": trim_blanks(F.get(F.col("_f"), 3)),
+            "_bytes_text": trim_blanks(F.get(F.col("_f"), 4)),
+        }
     )
-    well_formed = five & F.coalesce(status_ok & bytes_ok, F.lit(False))
-    out = df.withColumns(
+    typed = fields.withColumns(
         {
-            "well_formed": well_formed,
-            "ip": F.when(well_formed, field(0)),
-            "time_text": F.when(well_formed, field(1)),
-            "request": F.when(well_formed, field(2)),
-            "status": F.when(well_formed, parse_int(status_text, "int")),
-            "bytes": F.when(well_formed & (bytes_text != F.lit("-")), parse_int(bytes_text, "bigint")),
+            "status": parse_int(F.col("_status_text"), "int"),
+            "bytes": parse_int(F.col("_bytes_text"), "bigint"),
+            "event_time": parse_utc_time(F.col("time_text")),
+            "_dash": F.coalesce(F.col("_bytes_text") == F.lit("-"), F.lit(False)),
         }
     )
-    out = out.withColumn("event_time", parse_utc_time(F.col("time_text")))
-    valid = (
-        F.col("well_formed") & (F.length(F.col("ip")) > 0) & F.col("event_time").isNotNull()
+    well_formed = F.col("status").isNotNull() & (F.col("_dash") | F.col("bytes").isNotNull())
+    flagged = typed.withColumn("well_formed", F.coalesce(well_formed, F.lit(False)))
+    valid = F.col("well_formed") & (F.length(F.col("ip")) > 0) & F.col("event_time").isNotNull()
+    parsed = flagged.withColumn("valid", F.coalesce(valid, F.lit(False))).drop(
+        "_f", "_status_text", "_bytes_text", "_dash"
     )
-    return out.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    return computed_once(parsed, PARSED_COLUMNS)

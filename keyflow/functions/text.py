@@ -46,7 +46,7 @@ def split_first(value: Column, sep: str) -> tuple[Column, Column]:
 
 def trim_blanks(value: Column) -> Column:
     """Remove leading and trailing spaces and tabs (Spark's plain ``trim`` keeps tabs)."""
-    return F.regexp_replace(value, r"^[ \t]+|[ \t]+$", "")
+    return F.trim(value, F.lit(" \t"))
 
 
 def _literal_regex(text: str) -> str:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.access import client_and_rest, utc_day, utc_hour, with_access_fields
+from keyflow.functions.columns import computed_once
 from keyflow.functions.numbers import parse_int
 from keyflow.functions.text import trim_blanks
 from keyflow.operators import layout, sampling
@@ -155,9 +156,14 @@ def log_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "log_records")
 
 
+def parse_ready(records: DataFrame) -> DataFrame:
+    """Records spread over all cores before the CPU-heavy line parse (no-op for large inputs)."""
+    return layout.spread_for_cpu(records)
+
+
 def valid_requests(records: DataFrame) -> DataFrame:
     """Valid access lines, one per log position, with parsed fields."""
-    parsed = with_access_fields(records).where(F.col("valid"))
+    parsed = with_access_fields(parse_ready(records)).where(F.col("valid"))
     return parsed.dropDuplicates(POSITION)
 
 
@@ -185,7 +191,7 @@ def dedup_log_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bytes_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes sent and record count per status over well-formed lines (repeats kept)."""
-    parsed = with_access_fields(log_records(spark, base_dir).select("value"))
+    parsed = with_access_fields(parse_ready(log_records(spark, base_dir).select("value")))
     return (
         parsed.where(F.col("well_formed"))
         .groupBy("status")
@@ -198,38 +204,40 @@ def bytes_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def total_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total bytes over well-formed lines; null when no line has a numeric byte count."""
-    parsed = with_access_fields(log_records(spark, base_dir).select("value"))
+    parsed = with_access_fields(parse_ready(log_records(spark, base_dir).select("value")))
     return parsed.where(F.col("well_formed")).agg(F.sum("bytes").cast("long").alias("bytes"))
 
 
 INGEST_COLUMNS = ["topic", "partition", "offset", "ip", "event_time", "request", "status", "bytes", "ts"]
 
 
-def ingest_access_log(records: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Write valid requests (one per position) partitioned by event day, and invalid ones aside.
+def ingest_access_log(records: DataFrame, out: str) -> tuple[str, str]:
+    """Write valid requests partitioned by event day and quarantine the rest, in one pass.
 
-    The typed table goes to ``table_path`` partitioned by ``day``; positions whose
-    value is null, empty or invalid go to ``quarantine_path`` with their raw value.
-    Returns the typed table as read back.
+    Every position is parsed once and de-duplicated once (copies of a position are
+    equal, so they agree on validity); one write then splits the rows by ``outcome``:
+    ``out/outcome=valid`` holds the typed requests partitioned by ``day``,
+    ``out/outcome=quarantine`` the positions with null, empty or invalid values and
+    their raw value. Returns the two folders.
     """
-    parsed = with_access_fields(records)
-    typed = (
-        parsed.where(F.col("valid"))
-        .dropDuplicates(POSITION)
-        .select(*INGEST_COLUMNS)
-        .withColumn("day", utc_day(F.col("event_time")))
+    parsed = with_access_fields(parse_ready(records)).dropDuplicates(POSITION)
+    valid = F.col("valid")
+    rows = parsed.select(
+        *POSITION,
+        *[F.when(valid, F.col(c)).alias(c) for c in INGEST_COLUMNS if c not in POSITION and c != "ts"],
+        "ts",
+        F.when(~valid, F.col("value")).alias("value"),
+        F.when(valid, utc_day(F.col("event_time"))).alias("day"),
+        F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias("outcome"),
     )
-    typed.write.mode("errorifexists").partitionBy("day").parquet(table_path)
-    bad = parsed.where(~F.col("valid")).select(*POSITION, "value").dropDuplicates(POSITION)
-    bad.write.mode("errorifexists").parquet(quarantine_path)
-    spark = records.sparkSession
-    return spark.read.parquet(table_path).select(*INGEST_COLUMNS)
+    rows.write.mode("errorifexists").partitionBy("outcome", "day").parquet(out)
+    return f"{out}/outcome=valid", f"{out}/outcome=quarantine"
 
 
 def access_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed, de-duplicated requests table with malformed lines quarantined."""
-    out = fresh_dir(spark, "access-log")
-    return ingest_access_log(log_records(spark, base_dir), f"{out}/requests", f"{out}/quarantine")
+    table, _quarantine = ingest_access_log(log_records(spark, base_dir), fresh_dir(spark, "access-log"))
+    return spark.read.parquet(table).select(*INGEST_COLUMNS)
 
 
 def daily_status_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -289,10 +297,11 @@ def status_labels_from_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = F.split(F.col("value"), "##")
     status_text = F.when(F.size(parts) == 5, trim_blanks(F.get(parts, 3)))
     status = parse_int(status_text, "int")
+    statuses = computed_once(
+        parse_ready(log_records(spark, base_dir).select("value")).select(status.alias("status")), ["status"]
+    )
     counts = (
-        log_records(spark, base_dir)
-        .select(status.alias("status"))
-        .where(F.col("status").isNotNull())
+        statuses.where(F.col("status").isNotNull())
         .groupBy("status")
         .agg(F.count(F.lit(1)).alias("records"))
     )
