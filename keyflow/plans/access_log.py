@@ -85,6 +85,8 @@ REQUESTS_PER_CLIENT_SQL = (
 
 DEDUP_LOG_RECORDS_SQL = "SELECT DISTINCT * FROM log_records"
 
+LOG_RECORDS_SQL = "SELECT * FROM log_records"
+
 SCAN_PARQUET_FILTERED_SQL = "SELECT * FROM log_records WHERE topic = 'origin_access'"
 
 BYTES_BY_STATUS_SQL = f"""

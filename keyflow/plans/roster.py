@@ -34,8 +34,8 @@ SCORE_COLUMNS = ["score_id", "sid", "course", "score", "taken_at"]
 
 
 def tallest_first() -> list:
-    """Height descending with null heights last, then id ascending."""
-    return [F.col("height").desc_nulls_last(), F.col("id").asc()]
+    """Height descending with null heights last, then id ascending, then name (a stable tie-break)."""
+    return [F.col("height").desc_nulls_last(), F.col("id").asc(), F.col("name").asc_nulls_last()]
 
 
 PROJECT_COLUMNS_SQL = "SELECT name, age, height FROM people"
@@ -53,7 +53,8 @@ SELECT province, count(*)::BIGINT AS people, max(age) AS max_age FROM people GRO
 """
 PROVINCE_HEIGHT_RANK_SQL = """
 SELECT province,
-       (row_number() OVER (PARTITION BY province ORDER BY height DESC NULLS LAST, id ASC))::INTEGER AS rank,
+       (row_number() OVER (PARTITION BY province
+                           ORDER BY height DESC NULLS LAST, id ASC, name ASC NULLS LAST))::INTEGER AS rank,
        id, name, height
 FROM people
 """
@@ -221,7 +222,7 @@ def province_height_top2(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def people_sort_height(spark: SparkSession, base_dir: str) -> DataFrame:
     """All people in one total order: height descending (nulls last), then id."""
-    return people(spark, base_dir).select(*PEOPLE_COLUMNS).orderBy(*tallest_first())
+    return people(spark, base_dir).select(*PEOPLE_COLUMNS).orderBy(*tallest_first()[:2])
 
 
 def people_sort_age_height(spark: SparkSession, base_dir: str) -> DataFrame:
