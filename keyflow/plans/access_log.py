@@ -22,7 +22,7 @@ from keyflow.functions.columns import computed_once
 from keyflow.functions.numbers import parse_int
 from keyflow.functions.text import trim_blanks
 from keyflow.operators import layout, sampling
-from keyflow.operators.aggregate import count_by_key
+from keyflow.operators.aggregate import count_by_key, salted_count
 from keyflow.operators.joins import active_entries, bounded_broadcast
 from keyflow.operators.ranking import top_n_per_group
 from keyflow.session import fresh_dir, read_table
@@ -352,6 +352,28 @@ def sample_fixed_size(spark: SparkSession, base_dir: str, k: int = 10, seed: int
     return sampling.fixed_size(log_records(spark, base_dir), k, seed, id_cols=POSITION)
 
 
+def selective_salted_requests(
+    spark: SparkSession,
+    base_dir: str,
+    p: float = 0.05,
+    share: float = 0.05,
+    buckets: int = 16,
+    seed: int = 42,
+) -> DataFrame:
+    """Records per client key, salting only the keys a sample finds hot.
+
+    Hot keys (at least ``share`` of the keyed records in a ``p`` sample) are spread over
+    ``buckets`` salt values by a hash of the log position; other keys keep one bucket.
+    At most ``1 / share`` keys can be hot, so the hot list is broadcast. The result
+    equals ``requests_per_client``.
+    """
+    records = log_records(spark, base_dir).select("msg_key", *POSITION)
+    hot = sampling.hot_keys(records, "msg_key", p, share, seed).select("msg_key", F.lit(True).alias("_hot"))
+    tagged = records.join(bounded_broadcast(hot), "msg_key", "left")
+    salt = F.when(F.col("_hot"), F.xxhash64(*POSITION)).otherwise(F.lit(0))
+    return salted_count(tagged, "msg_key", buckets, name="records", salt=salt)
+
+
 def hot_key_detection(
     spark: SparkSession, base_dir: str, p: float = 0.05, share: float = 0.05, seed: int = 42
 ) -> DataFrame:
