@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
-from keyflow.functions.udfs import map_in_batches, merge_mean_states, register_length, register_mean
+from keyflow.functions.udfs import map_in_batches, register_length, register_mean
 from keyflow.operators.layout import coalesce_partitions, partition_profile, persisted, repartition_rows
 from keyflow.sources.rows import table_from_range
 
