@@ -22,9 +22,9 @@ from keyflow.plans.words import WORD_COUNT_SQL
 from keyflow.session import fresh_dir, read_table, table_path
 from keyflow.streaming.ledger import consume_with_ledger, consumed_positions, start_positions
 from keyflow.streaming.operators import (
-    BATCH_COLUMN,
     current_counts,
     current_window_counts,
+    batch_folder,
     per_batch,
     running_counts,
     stream_words,
@@ -38,6 +38,8 @@ from keyflow.streaming.sources import RECORD_COLUMNS, read_log_files, read_table
 DEFAULT_GROUP = "ops:nightly-report"
 # How far past each partition's earliest offset the offset-start job begins.
 DEFAULT_SKIP = 1000
+# Files of a log export taken per micro-batch, so a large backlog drains in bounded batches.
+FILES_PER_BATCH = 256
 
 STREAM_LOG_DECODE_SQL = """
 SELECT topic, "partition", "offset", msg_key AS key, value, ts AS timestamp FROM log_records
@@ -92,8 +94,10 @@ GROUP BY s.topic, s."partition", s.start
 """
 
 
-def log_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The access-log records as a stream of decoded records."""
+def log_stream(
+    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = FILES_PER_BATCH
+) -> DataFrame:
+    """The access-log records as a stream of decoded records, at most ``max_files_per_trigger`` files a batch."""
     return read_log_files(spark, table_path(base_dir, "log_records"), max_files_per_trigger)
 
 
@@ -128,20 +132,34 @@ def stream_from_offsets(spark: SparkSession, base_dir: str, skip: int = DEFAULT_
 def split_lines_batch(batch: DataFrame, out: str, batch_id: int, blocked: DataFrame | None = None) -> None:
     """Cut a batch's access lines into ip and info; quarantine records without a separator.
 
-    With ``blocked`` (one column ``_blocked``), records from those addresses are dropped.
+    One write per batch: kept records go to ``outcome=records``, quarantined ones (with
+    their raw value) to ``outcome=quarantine`` inside the batch's folder, so the batch
+    is read once and never cached. With ``blocked`` (one column ``_blocked``), records
+    from those addresses are dropped.
     """
     ip, info = client_and_rest(F.col("value"))
     parsed = batch.select("topic", "partition", "offset", "value", ip.alias("ip"), info.alias("info"))
-    parsed = parsed.persist()
-    try:
-        good = parsed.where(F.col("ip").isNotNull()).select("topic", "partition", "offset", "ip", "info")
-        if blocked is not None:
-            good = good.join(blocked, good["ip"] == blocked["_blocked"], "left_anti")
-        write_batch(good, f"{out}/records", batch_id)
-        bad = parsed.where(F.col("ip").isNull()).select("topic", "partition", "offset", "value")
-        write_batch(bad, f"{out}/quarantine", batch_id)
-    finally:
-        parsed.unpersist()
+    if blocked is not None:
+        parsed = parsed.join(blocked, parsed["ip"] == blocked["_blocked"], "left_anti")
+    has_ip = F.col("ip").isNotNull()
+    rows = parsed.select(
+        "topic",
+        "partition",
+        "offset",
+        "ip",
+        "info",
+        F.when(~has_ip, F.col("value")).alias("value"),
+        F.when(has_ip, F.lit("records")).otherwise(F.lit("quarantine")).alias("outcome"),
+    )
+    rows.write.mode("overwrite").partitionBy("outcome").parquet(batch_folder(out, batch_id))
+
+
+def split_output(spark: SparkSession, out: str, outcome: str) -> DataFrame:
+    """The rows ``split_lines_batch`` wrote under ``outcome`` over all batches."""
+    written = spark.read.parquet(out).where(F.col("outcome") == F.lit(outcome))
+    if outcome == "records":
+        return written.select("topic", "partition", "offset", "ip", "info")
+    return written.select("topic", "partition", "offset", "value")
 
 
 def stream_log_transform(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,10 +167,10 @@ def stream_log_transform(spark: SparkSession, base_dir: str) -> DataFrame:
     out = fresh_dir(spark, "log-transform")
     per_batch(
         log_stream(spark, base_dir),
-        lambda batch, batch_id: split_lines_batch(batch, out, batch_id),
+        lambda batch, batch_id: split_lines_batch(batch, f"{out}/lines", batch_id),
         f"{out}/checkpoint",
     )
-    return spark.read.parquet(f"{out}/records").drop(BATCH_COLUMN)
+    return split_output(spark, f"{out}/lines", "records")
 
 
 def stream_blocklist_filter(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,10 +180,10 @@ def stream_blocklist_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     blocked = bounded_broadcast(active)
     per_batch(
         log_stream(spark, base_dir),
-        lambda batch, batch_id: split_lines_batch(batch, out, batch_id, blocked),
+        lambda batch, batch_id: split_lines_batch(batch, f"{out}/lines", batch_id, blocked),
         f"{out}/checkpoint",
     )
-    return spark.read.parquet(f"{out}/records").drop(BATCH_COLUMN)
+    return split_output(spark, f"{out}/lines", "records")
 
 
 def stream_window_ip_counts(spark: SparkSession, base_dir: str) -> DataFrame:
