@@ -36,20 +36,28 @@ def pair_join(
     how: str = "inner",
     key_name: str | None = None,
     null_safe: bool = False,
+    defaults: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Join on ``left_key = right_key`` keeping one merged key column.
 
     The merged key (``key_name``, default ``left_key``) is the left key, or for rows
     without a left match the right key, so it is never null for a non-null key. With
-    ``null_safe`` null keys match each other, as keyed RDD joins do.
+    ``null_safe`` null keys match each other, as keyed RDD joins do. ``defaults`` fills
+    the named columns of rows whose other side is missing (a placeholder for an absent
+    match); a matched row keeps its nulls.
     """
     key_name = key_name or left_key
     lk, rk = "_lk", "_rk"
-    a = left.withColumnRenamed(left_key, lk)
-    b = right.withColumnRenamed(right_key, rk)
+    a = left.withColumnRenamed(left_key, lk).withColumn("_in_left", F.lit(True))
+    b = right.withColumnRenamed(right_key, rk).withColumn("_in_right", F.lit(True))
     cond = a[lk].eqNullSafe(b[rk]) if null_safe else a[lk] == b[rk]
     joined = a.join(b, cond, how)
-    others = [c for c in joined.columns if c not in (lk, rk)]
+    fills: dict[str, Column] = {}
+    for c, value in (defaults or {}).items():
+        side = "_in_right" if c in right.columns else "_in_left"
+        fills[c] = F.when(F.col(side).isNull(), F.lit(value)).otherwise(F.col(c))
+    joined = joined.withColumns(fills) if fills else joined
+    others = [c for c in joined.columns if c not in (lk, rk, "_in_left", "_in_right")]
     return joined.select(F.coalesce(F.col(lk), F.col(rk)).alias(key_name), *others)
 
 

@@ -113,12 +113,21 @@ def sliding_window(ts: Column, length_s: int, slide_s: int) -> Column:
     """Windows ``length_s`` long every ``slide_s``, ending on multiples of the slide since the epoch.
 
     ``F.window`` aligns window starts; an end on a multiple of the slide means a start
-    offset of ``(-length) mod slide``. Windows are half-open ``[start, end)``.
+    offset of ``(-length) mod slide``. Windows are half-open ``[start, end)``. For gapped
+    windows (slide longer than length) this is the tumbling window of the slide; use
+    ``in_gapped_window`` to keep only the rows in its last ``length_s``.
     """
+    if slide_s > length_s:
+        return F.window(ts, f"{slide_s} seconds")
     offset = (-length_s) % slide_s
     return F.window(ts, f"{length_s} seconds", f"{slide_s} seconds", f"{offset} seconds")
 
 
+def in_gapped_window(ts: Column, window: Column, length_s: int) -> Column:
+    """True when ``ts`` lies in the last ``length_s`` seconds of its tumbling ``window``."""
+    return F.unix_micros(ts) >= F.unix_micros(window["end"]) - F.lit(length_s * 1_000_000)
+
+
 def windowed_counts(
     stream: DataFrame,
     time_col: str,
@@ -135,11 +144,13 @@ def windowed_counts(
     watermark bounds the state at the price of dropping records later than it.
     """
     source = stream.withWatermark(time_col, watermark) if watermark else stream
-    w = sliding_window(F.col(time_col), length_s, slide_s)
-    counts = source.groupBy(w.alias("w"), F.col(key)).agg(F.count(F.lit(1)).alias("count"))
-    flat = counts.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key, "count"
-    )
+    windowed = source.withColumn("w", sliding_window(F.col(time_col), length_s, slide_s))
+    start = F.col("w.start")
+    if slide_s > length_s:
+        windowed = windowed.where(in_gapped_window(F.col(time_col), F.col("w"), length_s))
+        start = F.col("w.end") - F.expr(f"INTERVAL {length_s} SECONDS")
+    counts = windowed.groupBy("w", key).agg(F.count(F.lit(1)).alias("count"))
+    flat = counts.select(start.alias("window_start"), F.col("w.end").alias("window_end"), key, "count")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)

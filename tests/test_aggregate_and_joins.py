@@ -31,6 +31,16 @@ def test_join_kinds_counts(spark):
     assert {r.id for r in full.collect()} == {1, 2, 3, 4, 5, 6, 7}
 
 
+def test_defaults_fill_only_missing_sides(spark):
+    left = pair_join(students(spark), results(spark), "id", "sid", "left", defaults={"course": "none"})
+    rows = {r.id: r for r in left.collect()}
+    assert rows[6].course == "none" and rows[6].score is None
+    assert rows[3].course == "art" and rows[3].score is None
+    full = pair_join(students(spark), results(spark), "id", "sid", "full", defaults={"name": "?", "course": "none"})
+    names = {r.id: (r.name, r.course) for r in full.collect()}
+    assert names[7] == ("?", "art") and names[6] == ("Fay", "none") and names[1] == ("Ann", "math")
+
+
 def test_null_keys_only_match_when_null_safe(spark):
     a = spark.createDataFrame([(None, "x"), (1, "y")], "k int, a string")
     b = spark.createDataFrame([(None, "p"), (1, "q")], "k2 int, b string")

@@ -114,3 +114,22 @@ def test_replayed_ledger_batch_is_not_counted_twice(spark, tmp_path):
         if os.path.exists(os.path.join(commits, name)):
             os.remove(os.path.join(commits, name))
     assert run() == [("g", "t", 0, 4, 4)]
+
+
+def test_replayed_running_count_batch_is_not_counted_twice(spark, tmp_path):
+    src, out, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+    for i, lines in enumerate([["a b"], ["a"]]):
+        drop(src, f"{i}.parquet", pa.table({"line": pa.array(lines, pa.string())}), 1_000 + i)
+
+    def run():
+        lines = spark.readStream.schema("line string").option("maxFilesPerTrigger", 1).parquet(src)
+        running_counts(stream_words(lines), ["word"], out, cp)
+        return sorted(tuple(r) for r in current_counts(spark, out, ["word"]).collect())
+
+    assert run() == [("a", 2), ("b", 1)]
+    commits = os.path.join(cp, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    assert run() == [("a", 2), ("b", 1)]

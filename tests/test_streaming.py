@@ -86,6 +86,23 @@ def test_sliding_window_counts_follow_the_fixture(spark, tmp_path):
     assert all(int((r.window_end - r.window_start).total_seconds()) == 6 for r in got.collect())
 
 
+def test_gapped_windows_keep_the_last_length_of_each_slide(spark, tmp_path):
+    src = str(tmp_path / "in")
+    os.makedirs(src, exist_ok=True)
+    stamps = [EPOCH + dt.timedelta(seconds=s) for s in (1, 3, 3.5, 5, 7, 8)]
+    table = pa.table({"ip": ["a"] * len(stamps), "ts": pa.array(stamps, pa.timestamp("us", tz="UTC"))})
+    pq.write_table(table, os.path.join(src, "0.parquet"))
+    stream = spark.readStream.schema("ip string, ts timestamp").parquet(src)
+    windowed_counts(stream, "ts", "ip", 2, 4, str(tmp_path / "out"), str(tmp_path / "cp"))
+    got = current_window_counts(spark, str(tmp_path / "out"), "ip")
+    base = int(EPOCH.timestamp())
+    rows = sorted(
+        (int(r.window_start.timestamp()) - base, int(r.window_end.timestamp()) - base, r["count"])
+        for r in got.collect()
+    )
+    assert rows == [(2, 4, 2), (6, 8, 1)]
+
+
 def drop_log(folder, name, rows, when):
     os.makedirs(folder, exist_ok=True)
     topic, part, off = zip(*rows)
