@@ -102,13 +102,29 @@ def current_counts(
     Complete mode: the latest snapshot. Update mode: per key, the row of the latest
     batch that changed it (counts only grow, so that is also the largest count).
     """
-    written = spark.read.parquet(out)
     if mode == "complete":
-        last = written.agg(F.max(BATCH_COLUMN).alias("_last"))
-        return written.join(F.broadcast(last), F.col(BATCH_COLUMN) == F.col("_last")).select(*keys, name)
+        last = latest_batch_id(spark, out)
+        return spark.read.parquet(batch_folder(out, last)).select(*keys, name)
+    written = spark.read.parquet(out)
     return written.groupBy(*keys).agg(F.max(name).alias(name))
 
 
+def latest_batch_id(spark: SparkSession, out: str) -> int:
+    """The largest ``batch_id=<n>`` folder under ``out``, found by listing folder names only."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(out)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{BATCH_COLUMN}="
+    ids = [
+        int(status.getPath().getName()[len(prefix):])
+        for status in fs.listStatus(path)
+        if status.isDirectory() and status.getPath().getName().startswith(prefix)
+    ]
+    if not ids:
+        raise FileNotFoundError(f"no batch folders under {out}")
+    return max(ids)
+
+
 def sliding_window(ts: Column, length_s: int, slide_s: int) -> Column:
     """Windows ``length_s`` long every ``slide_s``, ending on multiples of the slide since the epoch.
 
