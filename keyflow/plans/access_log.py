@@ -22,7 +22,7 @@ from keyflow.functions.columns import computed_once
 from keyflow.functions.numbers import parse_int
 from keyflow.functions.text import trim_blanks
 from keyflow.operators import layout, sampling
-from keyflow.operators.aggregate import count_by_key, salted_count
+from keyflow.operators.aggregate import count_by_key, salted_aggregate, salted_count
 from keyflow.operators.joins import active_entries, bounded_broadcast
 from keyflow.operators.ranking import top_n_per_group
 from keyflow.session import fresh_dir, read_table
@@ -143,6 +143,11 @@ LEFT JOIN (SELECT value, substr(value, 1, strpos(value, '##') - 1) AS ip
 GROUP BY b.ip
 """
 
+CLIENT_BYTES_SALTED_SQL = f"""
+SELECT ip_t AS ip, count(*)::BIGINT AS requests, avg(bytes_v) AS mean_bytes
+FROM ({ACCESS_FIELDS_SQL}) WHERE well_formed GROUP BY ip_t
+"""
+
 STATUS_LABELS_FROM_ROWS_SQL = f"""
 SELECT s.status, l.label, s.records FROM (
   SELECT TRY_CAST(status_t AS INTEGER) AS status, count(*)::BIGINT AS records
@@ -374,6 +379,23 @@ def selective_salted_requests(
     return salted_count(tagged, "msg_key", buckets, name="records", salt=salt)
 
 
+def client_bytes_salted(spark: SparkSession, base_dir: str, buckets: int = 8) -> DataFrame:
+    """Per client address of well-formed lines: requests and mean bytes, through a salted aggregate.
+
+    The mean travels as a (sum, count) pair through both stages, so salting a hot
+    address cannot change it; the salt is a hash of the log position.
+    """
+    parsed = with_access_fields(parse_ready(log_records(spark, base_dir).select(*POSITION, "value")))
+    lines = parsed.where(F.col("well_formed"))
+    partials = {
+        "requests": (F.count(F.lit(1)), "sum"),
+        "_sum": (F.sum("bytes"), "sum"),
+        "_n": (F.count("bytes"), "sum"),
+    }
+    totals = salted_aggregate(lines, "ip", partials, buckets, salt=F.xxhash64(*POSITION))
+    return totals.select("ip", "requests", F.try_divide(F.col("_sum"), F.col("_n")).alias("mean_bytes"))
+
+
 def hot_key_detection(
     spark: SparkSession, base_dir: str, p: float = 0.05, share: float = 0.05, seed: int = 42
 ) -> DataFrame:

@@ -23,10 +23,17 @@ def read_lines_with_file(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_path"), "value")
 
 
-def read_json_records(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """JSON lines; without ``schema`` the schema is inferred (columns in alphabetical order)."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.json(path)
+def read_json_records(
+    spark: SparkSession, path: str, schema: str | None = None, sampling_ratio: float = 1.0
+) -> DataFrame:
+    """JSON lines; without ``schema`` the schema is inferred (columns in alphabetical order).
+
+    Inference reads the data once before the job; on large inputs pass a schema or a
+    ``sampling_ratio`` below 1 so that only part of the rows is read for it.
+    """
+    if schema:
+        return spark.read.schema(schema).json(path)
+    return spark.read.option("samplingRatio", sampling_ratio).json(path)
 
 
 def read_csv_by_position(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
