@@ -37,8 +37,3 @@ def write_and_observe(
     observed.write.mode("errorifexists").format(format).save(path)
     spark: SparkSession = df.sparkSession
     return spark.read.format(format).load(path), dict(obs.get)
-
-
-def metrics_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A small DataFrame of metric values (one row per metric)."""
-    return spark.createDataFrame(list(rows), schema)

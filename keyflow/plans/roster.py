@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import trim_blanks
-from keyflow.functions.udfs import map_in_batches, register_mean
+from keyflow.functions.udfs import map_in_batches, mean_state, register_mean
 from keyflow.operators.aggregate import fold_by_key, sorted_list
 from keyflow.operators.joins import bounded_broadcast, lookup, pair_join
 from keyflow.operators.layout import persisted
@@ -465,14 +465,11 @@ def province_avg_height_udaf(spark: SparkSession, base_dir: str, buckets: int =
     p = people(spark, base_dir).select(
         "province", "id", F.col("height").cast("decimal(38,10)").alias("h")
     )
-    states = spark.sql(
-        f"""SELECT province, pmod(xxhash64(id, h), {buckets}) AS bucket,
-                   sum(h) AS s, count(h) AS c
-            FROM {{people}} GROUP BY province, pmod(xxhash64(id, h), {buckets})""",
-        people=p,
-    )
+    bucket, partial_sum, partial_count = mean_state("h", F.xxhash64("id", "h"), buckets)
+    states = p.groupBy("province", bucket).agg(partial_sum, partial_count)
     user = spark.sql(
-        "SELECT province, round(my_avg(s, c), 1) AS m FROM {states} GROUP BY province", states=states
+        "SELECT province, round(my_avg(_sum, _count), 1) AS m FROM {states} GROUP BY province",
+        states=states,
     )
     builtin = p.groupBy("province").agg(F.round(F.avg("h"), 1).cast("double").alias("avg_height"))
     joined = builtin.join(user, builtin["province"].eqNullSafe(user["province"]), "inner")

@@ -110,3 +110,13 @@ def test_sorted_jobs_are_totally_ordered(spark, sf001):
     assert order == sorted(order)
     short = roster.shortest_people(spark, sf001).collect()
     assert [(r.height, r.id) for r in short] == sorted((r.height, r.id) for r in short)
+
+
+def test_observed_word_metric_equals_its_count(spark, sf001):
+    from keyflow.plans import words
+
+    result = words.observe_word_count(spark, sf001)
+    counted = result.where(F.col("word") == "the").first()["count"]
+    assert result.metrics == {"the": counted}
+    result.count()
+    assert result.metrics == {"the": counted}
