@@ -1,9 +1,9 @@
 """Equi-joins, lookups and blocklist exclusion.
 
 Broadcasting is only used behind a measured size: ``bounded_broadcast`` counts the
-small side first and broadcasts it only when it is under the row limit; beyond it the
-join stays a shuffle join, which adaptive execution can still split when a key is
-skewed.
+small side first and broadcasts it only when it is under both the row limit and the
+estimated byte limit; beyond them the join stays a shuffle join, which adaptive
+execution can still split when a key is skewed.
 """
 
 from __future__ import annotations
@@ -12,20 +12,37 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest number of rows a lookup side may have to be shipped whole to every task.
+# Largest lookup side shipped whole to every task: a row bound and an estimated byte bound.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
+# Estimated bytes per value by type, for the byte bound; text is counted generously.
+_TYPE_WIDTH = {
+    T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.LongType: 8,
+    T.FloatType: 4, T.DoubleType: 8, T.DateType: 4, T.TimestampType: 8,
+    T.TimestampNTZType: 8, T.DecimalType: 16, T.StringType: 64, T.BinaryType: 128,
+}
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
+
+def estimated_row_bytes(schema: T.StructType) -> int:
+    """A conservative size of one row of ``schema`` in bytes (nested values count 256)."""
+    return 16 + sum(_TYPE_WIDTH.get(type(f.dataType), 256) for f in schema.fields)
+
+
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
+) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` is within both bounds, else ``df`` unchanged.
 
     The check is an exact count of the (small) side, one cheap job before planning the
-    join, so a lookup that grows with the data silently falls back to a shuffle join
-    instead of exhausting executor memory.
+    join, against a row bound and an estimated byte bound, so a lookup that grows with
+    the data falls back to a shuffle join instead of exhausting executor memory.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    limit = min(max_rows, max_bytes // estimated_row_bytes(df.schema))
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
 
 
 def pair_join(

@@ -89,3 +89,20 @@ def test_sorted_list_is_partitioning_independent(spark):
     df = spark.createDataFrame([("a", i % 7) for i in range(50)], "k string, v int")
     lists = {n: df.repartition(n).groupBy("k").agg(sorted_list("v").alias("l")).first().l for n in (1, 5)}
     assert lists[1] == lists[5] == sorted(i % 7 for i in range(50))
+
+
+def test_bounded_broadcast_checks_rows_and_bytes(spark):
+    from keyflow.operators.joins import bounded_broadcast
+
+    hinted = bounded_broadcast(spark.range(100), max_rows=1000)
+    kept = bounded_broadcast(spark.range(100), max_rows=50)
+    wide = bounded_broadcast(spark.range(100).selectExpr("id", "repeat('x', 10) AS s"), max_bytes=2000)
+    facts = spark.range(1000).withColumnRenamed("id", "k")
+    plan = lambda side: facts.join(side, facts["k"] == side["id"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan(hinted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in plan(kept)
+        assert "BroadcastHashJoin" not in plan(wide)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
