@@ -54,6 +54,7 @@ def pair_join(
     key_name: str | None = None,
     null_safe: bool = False,
     defaults: Mapping[str, object] | None = None,
+    skew_safe: bool = False,
 ) -> DataFrame:
     """Join on ``left_key = right_key`` keeping one merged key column.
 
@@ -62,13 +63,37 @@ def pair_join(
     ``null_safe`` null keys match each other, as keyed RDD joins do. ``defaults`` fills
     the named columns of rows whose other side is missing (a placeholder for an absent
     match); a matched row keeps its nulls.
+
+    With ``skew_safe`` an outer join is computed as the inner join plus anti joins
+    against the *distinct* keys of the other side. Adaptive execution can split a hot
+    key of an inner join on both sides, and the distinct key sets hold each hot key
+    once, so no task receives all rows of a key; an outer join done directly can only
+    be split on its preserved side (and not at all when it is full).
     """
     key_name = key_name or left_key
     lk, rk = "_lk", "_rk"
     a = left.withColumnRenamed(left_key, lk).withColumn("_in_left", F.lit(True))
     b = right.withColumnRenamed(right_key, rk).withColumn("_in_right", F.lit(True))
-    cond = a[lk].eqNullSafe(b[rk]) if null_safe else a[lk] == b[rk]
-    joined = a.join(b, cond, how)
+
+    def matches(x: Column, y: Column) -> Column:
+        return x.eqNullSafe(y) if null_safe else x == y
+
+    if skew_safe and how in ("left", "right", "full", "left_outer", "right_outer", "full_outer", "outer"):
+        kind = {"left_outer": "left", "right_outer": "right", "full_outer": "full", "outer": "full"}.get(how, how)
+        parts = [a.join(b, matches(a[lk], b[rk]), "inner")]
+        if kind in ("left", "full"):
+            b_keys = b.select(F.col(rk).alias("_bk")).distinct()
+            parts.append(a.join(b_keys, matches(a[lk], b_keys["_bk"]), "left_anti"))
+        if kind in ("right", "full"):
+            a_keys = a.select(F.col(lk).alias("_ak")).distinct()
+            parts.append(b.join(a_keys, matches(b[rk], a_keys["_ak"]), "left_anti"))
+        order = parts[0].columns
+        joined = parts[0]
+        for part in parts[1:]:
+            joined = joined.unionByName(part, allowMissingColumns=True)
+        joined = joined.select(*order)
+    else:
+        joined = a.join(b, matches(a[lk], b[rk]), how)
     fills: dict[str, Column] = {}
     for c, value in (defaults or {}).items():
         side = "_in_right" if c in right.columns else "_in_left"

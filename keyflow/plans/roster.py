@@ -349,7 +349,7 @@ def course_top3_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
 def _student_score(spark: SparkSession, base_dir: str, how: str) -> DataFrame:
     p = people(spark, base_dir).select("id", "name", "province")
     s = scores(spark, base_dir).select("sid", "score_id", "course", "score")
-    return pair_join(p, s, "id", "sid", how, key_name="id")
+    return pair_join(p, s, "id", "sid", how, key_name="id", skew_safe=True)
 
 
 def student_score_inner(spark: SparkSession, base_dir: str) -> DataFrame:

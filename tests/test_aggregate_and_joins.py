@@ -41,6 +41,18 @@ def test_defaults_fill_only_missing_sides(spark):
     assert names[7] == ("?", "art") and names[6] == ("Fay", "none") and names[1] == ("Ann", "math")
 
 
+def test_skew_safe_outer_joins_equal_direct_ones(spark):
+    # A hot key on both sides, null keys, and unmatched keys on each side.
+    a = spark.createDataFrame([(1, "x")] * 5 + [(2, "y"), (None, "n"), (4, "z")], "k int, a string")
+    b = spark.createDataFrame([(1, "p")] * 7 + [(3, "q"), (None, "m"), (4, "r")], "k2 int, b string")
+    for how in ("inner", "left", "right", "full"):
+        for null_safe in (False, True):
+            direct = pair_join(a, b, "k", "k2", how, null_safe=null_safe, defaults={"b": "-"})
+            split = pair_join(a, b, "k", "k2", how, null_safe=null_safe, defaults={"b": "-"}, skew_safe=True)
+            assert split.columns == direct.columns
+            assert sorted(map(repr, split.collect())) == sorted(map(repr, direct.collect()))
+
+
 def test_null_keys_only_match_when_null_safe(spark):
     a = spark.createDataFrame([(None, "x"), (1, "y")], "k int, a string")
     b = spark.createDataFrame([(None, "p"), (1, "q")], "k2 int, b string")
