@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.operators.joins import bounded_broadcast
-from keyflow.streaming.operators import BATCH_COLUMN, per_batch, write_batch
+from keyflow.streaming.operators import BATCH_COLUMN, batch_ids, per_batch, write_batch
 
 PARTITION_KEY = ["topic", "partition"]
 
@@ -48,13 +48,10 @@ def start_positions(partitions: DataFrame, history: DataFrame, group: str) -> Da
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame | None:
-    """Ledger rows written so far, or None before the first batch."""
-    try:
-        return spark.read.parquet(ledger_dir)
-    except Exception as error:  # an empty ledger folder has no files to infer from
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return None
-        raise
+    """Ledger rows written so far, or None before the first batch wrote any."""
+    if not batch_ids(spark, ledger_dir):
+        return None
+    return spark.read.parquet(ledger_dir)
 
 
 def consume_with_ledger(

@@ -109,20 +109,30 @@ def current_counts(
     return written.groupBy(*keys).agg(F.max(name).alias(name))
 
 
-def latest_batch_id(spark: SparkSession, out: str) -> int:
-    """The largest ``batch_id=<n>`` folder under ``out``, found by listing folder names only."""
+def batch_ids(spark: SparkSession, out: str) -> list[int]:
+    """Ids of the ``batch_id=<n>`` folders under ``out`` (none if ``out`` does not exist).
+
+    Only folder names are listed, so the cost does not grow with the data written.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(out)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
     prefix = f"{BATCH_COLUMN}="
-    ids = [
+    return sorted(
         int(status.getPath().getName()[len(prefix):])
         for status in fs.listStatus(path)
         if status.isDirectory() and status.getPath().getName().startswith(prefix)
-    ]
+    )
+
+
+def latest_batch_id(spark: SparkSession, out: str) -> int:
+    """The largest batch id written under ``out``."""
+    ids = batch_ids(spark, out)
     if not ids:
         raise FileNotFoundError(f"no batch folders under {out}")
-    return max(ids)
+    return ids[-1]
 
 
 def sliding_window(ts: Column, length_s: int, slide_s: int) -> Column:
