@@ -147,3 +147,29 @@ def test_kafka_options():
     assert kafka_options("b", assign={"t": [0, 2]})["assign"] == '{"t": [0, 2]}'
     with pytest.raises(ValueError):
         kafka_options("b", topics=["t"], pattern="x")
+
+
+def test_watermark_bounds_windows_and_drops_very_late_records(spark, tmp_path):
+    src = str(tmp_path / "in")
+    os.makedirs(src, exist_ok=True)
+    for i, secs in enumerate([[100, 101], [200], [1]]):
+        stamps = [EPOCH + dt.timedelta(seconds=s) for s in secs]
+        table = pa.table({"ip": ["a"] * len(stamps), "ts": pa.array(stamps, pa.timestamp("us", tz="UTC"))})
+        path = os.path.join(src, f"{i}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (1_000 + i, 1_000 + i))
+    stream = spark.readStream.schema("ip string, ts timestamp").option("maxFilesPerTrigger", 1).parquet(src)
+    windowed_counts(stream, "ts", "ip", 6, 4, str(tmp_path / "out"), str(tmp_path / "cp"), watermark="10 seconds")
+    got = current_window_counts(spark, str(tmp_path / "out"), "ip")
+    base = int(EPOCH.timestamp())
+    ends = {int(r.window_end.timestamp()) - base for r in got.collect()}
+    # t=100 and t=101 lie only in [98, 104), t=200 only in [198, 204); the record at t=1
+    # arrives after the watermark passed 190 s and its window is gone.
+    assert ends == {104, 204}
+
+
+def test_read_kafka_needs_the_connector(spark):
+    from keyflow.streaming.sources import read_kafka
+
+    with pytest.raises(Exception, match="(?i)kafka"):
+        read_kafka(spark, kafka_options("localhost:9", topics=["edge_access"]))
