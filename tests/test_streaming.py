@@ -64,7 +64,8 @@ def test_per_file_counts_carry_nothing_over(spark, tmp_path):
     assert sorted(tuple(r) for r in got.collect()) == [("f0", "a", 2), ("f0", "b", 1), ("f1", "a", 1)]
 
 
-def test_sliding_window_counts_follow_the_fixture(spark, tmp_path):
+@pytest.mark.parametrize("per_trigger", [1, 2, 6])
+def test_sliding_window_counts_follow_the_fixture(spark, tmp_path, per_trigger):
     src = str(tmp_path / "in")
     events = [(1, "a"), (1, "b"), (3, "a"), (5, "c"), (7, "a"), (7, "c")]
     for i, (sec, key) in enumerate(events):
@@ -73,7 +74,7 @@ def test_sliding_window_counts_follow_the_fixture(spark, tmp_path):
         table = pa.table({"ip": [key], "ts": pa.array([EPOCH + dt.timedelta(seconds=sec)], pa.timestamp("us", tz="UTC"))})
         pq.write_table(table, path)
         os.utime(path, (1_000 + i, 1_000 + i))
-    stream = spark.readStream.schema("ip string, ts timestamp").option("maxFilesPerTrigger", 2).parquet(src)
+    stream = spark.readStream.schema("ip string, ts timestamp").option("maxFilesPerTrigger", per_trigger).parquet(src)
     windowed_counts(stream, "ts", "ip", 6, 4, str(tmp_path / "out"), str(tmp_path / "cp"))
     got = current_window_counts(spark, str(tmp_path / "out"), "ip")
     base = int(EPOCH.timestamp())
@@ -173,3 +174,40 @@ def test_read_kafka_needs_the_connector(spark):
 
     with pytest.raises(Exception, match="(?i)kafka"):
         read_kafka(spark, kafka_options("localhost:9", topics=["edge_access"]))
+
+
+@pytest.mark.parametrize("per_trigger", [1, 3])
+def test_blocklist_filter_does_not_depend_on_batches(spark, tmp_path, per_trigger):
+    from keyflow.operators.joins import active_entries
+    from keyflow.plans.streams import split_lines_batch, split_output
+    from keyflow.streaming.operators import per_batch
+
+    # Made-up access lines from documentation address ranges.
+    values = [["203.0.113.1##a", "203.0.113.2##b"], ["no separator", None], ["203.0.113.1##c", " 203.0.113.1##d"]]
+    src = str(tmp_path / "log")
+    offset = 0
+    for i, vals in enumerate(values):
+        n = len(vals)
+        table = pa.table(
+            {
+                "topic": ["t"] * n,
+                "partition": pa.array([0] * n, pa.int32()),
+                "offset": pa.array(range(offset, offset + n), pa.int64()),
+                "msg_key": pa.array([None] * n, pa.string()),
+                "value": pa.array(vals, pa.string()),
+                "ts": pa.array([EPOCH] * n, pa.timestamp("us", tz="UTC")),
+            }
+        )
+        offset += n
+        os.makedirs(src, exist_ok=True)
+        pq.write_table(table, os.path.join(src, f"{i}.parquet"))
+        os.utime(os.path.join(src, f"{i}.parquet"), (1_000 + i, 1_000 + i))
+    blocklist = spark.createDataFrame([("203.0.113.1", 1), ("203.0.113.1", 0), ("203.0.113.2", 0)], "ip string, flag int")
+    blocked = active_entries(blocklist).withColumnRenamed("ip", "_blocked")
+    out = str(tmp_path / "out")
+    stream = read_log_files(spark, src, max_files_per_trigger=per_trigger)
+    per_batch(stream, lambda b, i: split_lines_batch(b, out, i, blocked), str(tmp_path / "cp"))
+    kept = sorted((r.offset, r.ip, r.info) for r in split_output(spark, out, "records").collect())
+    assert kept == [(1, "203.0.113.2", "b"), (5, " 203.0.113.1", "d")]
+    quarantined = sorted(r.offset for r in split_output(spark, out, "quarantine").collect())
+    assert quarantined == [2, 3]
