@@ -211,3 +211,20 @@ def test_blocklist_filter_does_not_depend_on_batches(spark, tmp_path, per_trigge
     assert kept == [(1, "203.0.113.2", "b"), (5, " 203.0.113.1", "d")]
     quarantined = sorted(r.offset for r in split_output(spark, out, "quarantine").collect())
     assert quarantined == [2, 3]
+
+
+def test_events_on_window_edges(spark, tmp_path):
+    src = str(tmp_path / "in")
+    os.makedirs(src, exist_ok=True)
+    stamps = [EPOCH + dt.timedelta(seconds=s) for s in (2, 4)]
+    table = pa.table({"ip": ["e", "f"], "ts": pa.array(stamps, pa.timestamp("us", tz="UTC"))})
+    pq.write_table(table, os.path.join(src, "0.parquet"))
+    stream = spark.readStream.schema("ip string, ts timestamp").parquet(src)
+    windowed_counts(stream, "ts", "ip", 6, 4, str(tmp_path / "out"), str(tmp_path / "cp"))
+    base = int(EPOCH.timestamp())
+    got = sorted(
+        (r.ip, int(r.window_start.timestamp()) - base, int(r.window_end.timestamp()) - base)
+        for r in current_window_counts(spark, str(tmp_path / "out"), "ip").collect()
+    )
+    # t=2 s is in the second half of its 4-s step: two windows; t=4 s starts a step: one.
+    assert got == [("e", -2, 4), ("e", 2, 8), ("f", 2, 8)]
