@@ -96,3 +96,11 @@ def test_word_count_plan_stays_in_the_jvm(spark):
     plan = count_words(lines_df(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "HashAggregate" in plan
+
+
+def test_tokens_array_form(spark):
+    from keyflow.functions.text import tokens
+
+    rows = lines_df(spark).select("line", tokens(F.col("line")).alias("t")).collect()
+    for r in rows:
+        assert (r.t or []) == python_tokens(r.line)
