@@ -135,6 +135,48 @@ def latest_batch_id(spark: SparkSession, out: str) -> int:
     return ids[-1]
 
 
+def running_totals_with_state(
+    stream: DataFrame,
+    key: str,
+    value: str,
+    out: str,
+    checkpoint: str,
+) -> StreamingQuery:
+    """Running sums of ``value`` per ``key`` kept as custom state (``applyInPandasWithState``).
+
+    The user-defined state is one running total per key, as a keyed update function
+    keeps it; each batch emits the keys it changed with their new total. Only the key
+    and value columns reach Python, one Arrow batch at a time. Read totals with
+    ``current_state_totals``. Expiring idle keys needs a processing-time timeout and so
+    a continuously running query; jobs here drain their input and stop, so none is set.
+    """
+    import pandas as pd
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    def update(group_key, frames, state):
+        total = state.get[0] if state.exists else 0
+        for frame in frames:
+            total += int(frame["v"].fillna(0).sum())
+        state.update((total,))
+        yield pd.DataFrame({"key": [group_key[0]], "total": [total]})
+
+    slim = stream.select(F.col(key).cast("string").alias("key"), F.col(value).cast("long").alias("v"))
+    totals = slim.groupBy("key").applyInPandasWithState(
+        update, "key string, total long", "total long", "update", GroupStateTimeout.NoTimeout
+    )
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out, batch_id)
+
+    return run_until_drained(totals.writeStream.outputMode("update").foreachBatch(each), checkpoint)
+
+
+def current_state_totals(spark: SparkSession, out: str) -> DataFrame:
+    """Latest total per key written by ``running_totals_with_state`` (totals only grow)."""
+    written = spark.read.parquet(out)
+    return written.groupBy("key").agg(F.max("total").alias("total"))
+
+
 def sliding_window(ts: Column, length_s: int, slide_s: int) -> Column:
     """Windows ``length_s`` long every ``slide_s``, ending on multiples of the slide since the epoch.
 

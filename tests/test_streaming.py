@@ -228,3 +228,19 @@ def test_events_on_window_edges(spark, tmp_path):
     )
     # t=2 s is in the second half of its 4-s step: two windows; t=4 s starts a step: one.
     assert got == [("e", -2, 4), ("e", 2, 8), ("f", 2, 8)]
+
+
+def test_custom_state_totals_survive_a_restart(spark, tmp_path):
+    from keyflow.streaming.operators import current_state_totals, running_totals_with_state
+
+    src, out, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+    drop_lines(src, "1.parquet", ["a b", "a"], 1_000)
+
+    def run():
+        words = stream_words(line_stream(spark, src)).withColumn("one", F.lit(1))
+        running_totals_with_state(words, "word", "one", out, cp)
+        return sorted(tuple(r) for r in current_state_totals(spark, out).collect())
+
+    assert run() == [("a", 2), ("b", 1)]
+    drop_lines(src, "2.parquet", ["b c", None], 2_000)
+    assert run() == [("a", 2), ("b", 2), ("c", 1)]
