@@ -289,7 +289,7 @@ def blocked_traffic_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every actively blocked address, the number of log records it sent (0 if none)."""
     active = active_entries(read_table(spark, base_dir, "blocklist"))
     ip, _ = client_and_rest(F.col("value"))
-    records = log_records(spark, base_dir).select(ip.alias("ip"))
+    records = computed_once(log_records(spark, base_dir).select(ip.alias("ip")), ["ip"])
     # Only records of listed addresses reach the shuffle: the semi join runs map-side.
     listed = records.join(bounded_broadcast(active), "ip", "left_semi")
     counts = listed.groupBy("ip").agg(F.count(F.lit(1)).alias("records"))
