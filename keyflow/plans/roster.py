@@ -295,11 +295,23 @@ def persist_reuse(spark: SparkSession, base_dir: str) -> DataFrame:
     return back.withColumn("share", F.col("results") / F.lit(max(total, 1)))
 
 
-def sql_over_view(spark: SparkSession, base_dir: str, view: str = "exam_results") -> DataFrame:
-    """Exam results registered as a session view and summarised per course in SQL."""
-    scores(spark, base_dir).createOrReplaceTempView(view)
+def sql_over_view(
+    spark: SparkSession, base_dir: str, view: str = "exam_results", global_view: bool = False
+) -> DataFrame:
+    """Exam results registered as a view and summarised per course in SQL.
+
+    A session view by default; with ``global_view`` a global temporary view, which other
+    sessions of the same application can query as ``global_temp.<view>``.
+    """
+    results = scores(spark, base_dir)
+    if global_view:
+        results.createOrReplaceGlobalTempView(view)
+        name = f"global_temp.{view}"
+    else:
+        results.createOrReplaceTempView(view)
+        name = view
     return spark.sql(
-        f"SELECT course, count(*) AS results, max(score) AS max_score FROM {view} GROUP BY course"
+        f"SELECT course, count(*) AS results, max(score) AS max_score FROM {name} GROUP BY course"
     )
 
 

@@ -120,3 +120,11 @@ def test_observed_word_metric_equals_its_count(spark, sf001):
     assert result.metrics == {"the": counted}
     result.count()
     assert result.metrics == {"the": counted}
+
+
+def test_global_view_serves_other_sessions(spark, sf001):
+    local = sorted(tuple(r) for r in roster.sql_over_view(spark, sf001).collect())
+    shared = sorted(tuple(r) for r in roster.sql_over_view(spark, sf001, "exam_results_g", global_view=True).collect())
+    other = spark.newSession().sql("SELECT count(*) FROM global_temp.exam_results_g").first()[0]
+    assert local == shared
+    assert other == spark.read.parquet(f"{sf001}/scores.parquet").count()
