@@ -118,3 +118,12 @@ def test_bounded_broadcast_checks_rows_and_bytes(spark):
         assert "BroadcastHashJoin" not in plan(wide)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_keys_may_be_expressions(spark):
+    from keyflow.operators.aggregate import count_by_key, salted_count
+
+    df = spark.createDataFrame([("Ab",), ("ab",), ("b",)], "w string")
+    by_lower = sorted(tuple(r) for r in count_by_key(df, F.lower("w").alias("k")).collect())
+    assert by_lower == [("ab", 2), ("b", 1)]
+    assert sorted(tuple(r) for r in salted_count(df, [F.lower("w").alias("k")], 3).collect()) == by_lower
