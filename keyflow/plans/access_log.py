@@ -143,6 +143,28 @@ LEFT JOIN (SELECT value, substr(value, 1, strpos(value, '##') - 1) AS ip
 GROUP BY b.ip
 """
 
+# Upper edges, in seconds, of the log-delay bands: 1 s, 10 s, 1 min, 10 min, 1 h, 6 h.
+DELAY_BAND_EDGES = [0, 1, 10, 60, 600, 3600, 21600]
+
+
+def _delay_band_sql(d: str) -> str:
+    cases = [f"WHEN {d} < 0 THEN 0"]
+    cases += [f"WHEN {d} < {hi} THEN {i + 1}" for i, hi in enumerate(DELAY_BAND_EDGES[1:])]
+    return "CASE " + " ".join(cases) + f" ELSE {len(DELAY_BAND_EDGES)} END"
+
+
+DELAY_HISTOGRAM_SQL = f"""
+WITH d AS (
+  SELECT floor((epoch_us(ts) - epoch_us(event_time::TIMESTAMPTZ)) / 1000000.0)::BIGINT AS d
+  FROM ({VALID_DISTINCT_SQL})
+), b AS (SELECT {_delay_band_sql("d")} AS band FROM d)
+SELECT band::INTEGER AS band,
+       CASE band {" ".join(f"WHEN {i + 1} THEN {lo}" for i, lo in enumerate(DELAY_BAND_EDGES))} END::BIGINT AS lower_s,
+       CASE band {" ".join(f"WHEN {i} THEN {hi}" for i, hi in enumerate(DELAY_BAND_EDGES))} END::BIGINT AS upper_s,
+       count(*)::BIGINT AS requests
+FROM b GROUP BY band
+"""
+
 CLIENT_BYTES_SALTED_SQL = f"""
 SELECT ip_t AS ip, count(*)::BIGINT AS requests, avg(bytes_v) AS mean_bytes
 FROM ({ACCESS_FIELDS_SQL}) WHERE well_formed GROUP BY ip_t
@@ -396,6 +418,31 @@ def client_bytes_salted(spark: SparkSession, base_dir: str, buckets: int = 8) ->
     return totals.select("ip", "requests", F.try_divide(F.col("_sum"), F.col("_n")).alias("mean_bytes"))
 
 
+def delay_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid, de-duplicated requests per band of log delay (log time minus line time).
+
+    Bands end at 0 s (negative delays), 1 s, 10 s, 1 min, 10 min, 1 h and 6 h; the last
+    is open. ``lower_s`` is inclusive and ``upper_s`` exclusive; null means unbounded.
+    The counts show how late records arrive, which is what a streaming watermark must
+    cover.
+    """
+    valid = valid_requests(log_records(spark, base_dir))
+    delay = F.floor((F.unix_micros("ts") - F.unix_micros("event_time")) / F.lit(1_000_000))
+    band = F.when(F.col("d") < 0, F.lit(0))
+    for i, hi in enumerate(DELAY_BAND_EDGES[1:]):
+        band = band.when(F.col("d") < hi, F.lit(i + 1))
+    band = band.otherwise(F.lit(len(DELAY_BAND_EDGES)))
+    lower = F.element_at(F.array(*[F.lit(x) for x in [None] + DELAY_BAND_EDGES]).cast("array<bigint>"), F.col("band") + 1)
+    upper = F.element_at(F.array(*[F.lit(x) for x in DELAY_BAND_EDGES + [None]]).cast("array<bigint>"), F.col("band") + 1)
+    counts = (
+        valid.select(delay.cast("long").alias("d"))
+        .select(band.alias("band"))
+        .groupBy("band")
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )
+    return counts.select(F.col("band").cast("int").alias("band"), lower.alias("lower_s"), upper.alias("upper_s"), "requests")
+
+
 def hot_key_detection(
     spark: SparkSession, base_dir: str, p: float = 0.05, share: float = 0.05, seed: int = 42
 ) -> DataFrame:
