@@ -186,13 +186,17 @@ def stream_blocklist_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     return split_output(spark, f"{out}/lines", "records")
 
 
-def stream_window_ip_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records per client key over 6-second windows sliding by 4 seconds (event time ``ts``)."""
+def stream_window_ip_counts(spark: SparkSession, base_dir: str, watermark: str | None = None) -> DataFrame:
+    """Records per client key over 6-second windows sliding by 4 seconds (event time ``ts``).
+
+    Without ``watermark`` every window stays in state so arbitrarily late records count;
+    a watermark such as ``"6 hours"`` (see ``access_log.delay_histogram``) bounds it.
+    """
     out = fresh_dir(spark, "log-windows")
     keyed = log_stream(spark, base_dir).where(F.col("key").isNotNull()).select(
         F.col("key").alias("ip"), "timestamp"
     )
-    windowed_counts(keyed, "timestamp", "ip", 6, 4, f"{out}/counts", f"{out}/checkpoint")
+    windowed_counts(keyed, "timestamp", "ip", 6, 4, f"{out}/counts", f"{out}/checkpoint", watermark=watermark)
     return current_window_counts(spark, f"{out}/counts", "ip").select(
         "window_start", "window_end", "ip", "count"
     )
