@@ -244,3 +244,22 @@ def test_custom_state_totals_survive_a_restart(spark, tmp_path):
     assert run() == [("a", 2), ("b", 1)]
     drop_lines(src, "2.parquet", ["b c", None], 2_000)
     assert run() == [("a", 2), ("b", 2), ("c", 1)]
+
+
+def test_watched_folder_reads_each_file_once_across_restarts(spark, tmp_path):
+    from keyflow.streaming.operators import to_files
+    from keyflow.streaming.sources import watch_folder
+
+    landing, out, cp = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "cp")
+    landing.mkdir()
+    (landing / "a.txt").write_text("one\r\ntwo\n\n#three\n", encoding="utf-8")
+
+    def run():
+        to_files(watch_folder(spark, str(landing)).select("file_path", "line"), out, cp)
+        return sorted((r.file_path.rsplit("/", 1)[-1], r.line) for r in spark.read.parquet(out).collect())
+
+    first = run()
+    assert first == [("a.txt", ""), ("a.txt", "#three"), ("a.txt", "one"), ("a.txt", "two")]
+    assert run() == first
+    (landing / "b.txt").write_text("four\n", encoding="utf-8")
+    assert run() == sorted(first + [("b.txt", "four")])
