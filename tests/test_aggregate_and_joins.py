@@ -127,3 +127,17 @@ def test_keys_may_be_expressions(spark):
     by_lower = sorted(tuple(r) for r in count_by_key(df, F.lower("w").alias("k")).collect())
     assert by_lower == [("ab", 2), ("b", 1)]
     assert sorted(tuple(r) for r in salted_count(df, [F.lower("w").alias("k")], 3).collect()) == by_lower
+
+
+def test_lookup_without_broadcast_gives_the_same_rows(spark):
+    dim = spark.createDataFrame([(1, "Ann", "North"), (1, "Ann", "Elsewhere"), (2, None, "South")], "id int, name string, province string")
+    facts = results(spark)
+    args = ("sid", "id", ["name", "province"], {"student_id": -1}, "student_id")
+    small = lookup(facts, dim, *args)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = lookup(facts, dim, *args, max_broadcast_rows=1)
+        assert "BroadcastHashJoin" not in big._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(repr, big.collect())) == sorted(map(repr, small.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -105,3 +105,19 @@ def test_hot_keys_finds_the_dominant_key(spark):
     found = {r.msg_key: r.est_records for r in hot_keys(df, "msg_key", 0.2, 0.05, 11).collect()}
     assert set(found) == {"hot"}
     assert abs(found["hot"] - 3000) <= 4 * math.sqrt(3000 * 0.8 / 0.2) + 1 / 0.2
+
+
+def test_rank_within_groups_without_broadcast(spark):
+    rows = [("hot", i, float(i % 5)) for i in range(200)] + [(f"g{i}", i, 1.0) for i in range(40)]
+    df = spark.createDataFrame(rows, "g string, id long, h double")
+    order = [F.col("h").desc(), F.col("id").asc()]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranked = rank_within_groups(df, "g", order, num_partitions=5, max_broadcast_rows=10)
+        assert "BroadcastHashJoin" not in plan_of(ranked)
+        expected = sorted(
+            tuple(r) for r in df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()
+        )
+        assert sorted(tuple(r) for r in ranked.select("g", "id", "h", "rank").collect()) == expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
