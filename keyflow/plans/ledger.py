@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.operators.ranking import rank_within_groups
 from keyflow.session import read_table
 
 GROUP_PARTITION = ["group_id", "topic", "partition"]
@@ -35,6 +36,17 @@ JOIN (SELECT topic, "partition", max("offset") + 1 AS log_end, min("offset") AS
 """
 
 
+LEDGER_REWINDS_SQL = """
+SELECT group_id, topic, "partition", saved_at, previous_next, next_offset,
+       previous_next - next_offset AS rewind_by
+FROM (
+  SELECT *, lag(next_offset) OVER (PARTITION BY group_id, topic, "partition"
+                                   ORDER BY saved_at, next_offset) AS previous_next
+  FROM (SELECT DISTINCT * FROM offset_ledger)
+) WHERE next_offset < previous_next
+"""
+
+
 def latest_positions(ledger: DataFrame) -> DataFrame:
     """The current saved position per (group, topic, partition).
 
@@ -75,3 +87,28 @@ def ledger_consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
         "log_end",
         lag.cast("long").alias("lag"),
     )
+
+
+def ledger_rewinds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Saves that move a group's position backwards on a partition, and by how much.
+
+    Repeated rows count once. Saves are numbered per (group, topic, partition) in
+    ``saved_at`` order (ties by offset) with the distributed ``rank_within_groups`` and
+    each is joined to the save before it, so a partition with a long history is spread
+    over many tasks instead of one window task.
+    """
+    saves = read_table(spark, base_dir, "offset_ledger").dropDuplicates()
+    ordered = rank_within_groups(
+        saves, GROUP_PARTITION, [F.col("saved_at").asc(), F.col("next_offset").asc()], "seq"
+    )
+    previous = ordered.select(
+        *GROUP_PARTITION, (F.col("seq") + 1).alias("seq"), F.col("next_offset").alias("previous_next")
+    )
+    paired = ordered.join(previous, [*GROUP_PARTITION, "seq"], "inner")
+    return paired.where(F.col("next_offset") < F.col("previous_next")).select(
+        *GROUP_PARTITION,
+        "saved_at",
+        "previous_next",
+        "next_offset",
+        (F.col("previous_next") - F.col("next_offset")).alias("rewind_by"),
+    )
