@@ -6,7 +6,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from keyflow.plans.exports import read_pair_lines, teacher_catalog_job, word_count_files_job
 from keyflow.sinks.files import (
