@@ -11,3 +11,10 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package travel to the workers by value, so only the driver needs it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
