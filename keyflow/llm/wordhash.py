@@ -48,11 +48,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
-def hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(data: np.ndarray, bounds: np.ndarray, leads: tuple[int, ...] = ()) -> tuple[np.ndarray, ...]:
     """Hash every word of texts laid end to end in ``data`` and cut at ``bounds``.
 
     Returns the word hashes in order and, per text, the range of its words (one bound more
-    than there are texts). Equal words have equal hashes in every batch."""
+    than there are texts). Equal words have equal hashes in every batch. For each number in
+    ``leads`` one more array has the hashes of the words cut to so many bytes."""
     letters = _LETTERS[data]
     inside = np.zeros(len(data) + 1, bool)
     np.not_equal(letters, 0, out=inside[:-1])
@@ -70,8 +71,12 @@ def hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     power, inverse = _powers(size)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(letters * power[: len(data)], dtype=np.uint64, out=total[1:])
-    words = mix((total[end + 1] - total[begin]) * inverse[begin] + (end - begin).astype(np.uint64))
-    return words, np.searchsorted(begin, bounds)
+
+    def hashed(last: np.ndarray) -> np.ndarray:
+        return mix((total[last + 1] - total[begin]) * inverse[begin] + (last - begin).astype(np.uint64))
+
+    cut_short = [hashed(np.minimum(end, begin + lead - 1)) for lead in leads]
+    return hashed(end), np.searchsorted(begin, bounds), *cut_short
 
 
 def window_hashes(words: np.ndarray, places: tuple[int, ...]) -> np.ndarray:
