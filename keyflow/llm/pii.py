@@ -74,7 +74,7 @@ def pattern_spans(text: Column) -> Column:
 
 
 def disclosing_terms(
-    docs: DataFrame, min_bits: float = 6.0, min_share: float = 0.5, min_contexts: int = 4, reach: int = 40
+    docs: DataFrame, min_bits: float = 6.0, min_share: float = 0.5, min_contexts: int = 6, reach: int = 40
 ) -> DataFrame:
     """Terms that give an entity away, with the texts of ``docs`` they stand in.
 
