@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from keyflow.llm.storage import text_slices
 from keyflow.session import read_table
 
 # The tokenizer's word pattern and its special tokens, which are cut out before words are.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 SPECIAL = r"<\|startoftext\|>|<\|endoftext\|>"
+KEPT_BLOCKS = 1 << 18  # parts of text whose ids a task remembers
 
 
 def normalized(text: str) -> str:
@@ -52,14 +54,21 @@ def blocks(text: str | None) -> list[str]:
     return regex.findall(r"\S+", text) if regex.search("[\x1c-\x1f]", text) else text.split()
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with a few megabytes of text at a time, as lists of words take much more memory than text."""
+    for batch in batches:
+        for rows, _, _ in text_slices(batch, max_bytes=1 << 22):
+            yield rows
+
+
 def frequent_words(docs: DataFrame, table_words: int) -> DataFrame:
     """The ``table_words`` most frequent words of all texts (``word``, ``times``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word, special = regex.compile(WORD), regex.compile(SPECIAL)
-        for batch in batches:
+        for rows in _slices(batches):
             seen: Counter[str] = Counter()
-            for text in batch.column(0):
+            for text in rows.column(0):
                 seen.update(blocks(text.as_py()))
             times: Counter[str] = Counter()
             for block, number in seen.items():
@@ -75,8 +84,11 @@ def frequent_words(docs: DataFrame, table_words: int) -> DataFrame:
 
 def _encode(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
     """Ids of single words, as little-endian 32-bit integers."""
-    encoded = tokenizer.encode_batch(words, add_special_tokens=False)
-    return [np.array(one.ids, "<u4").tobytes() for one in encoded]
+    found = []
+    for at in range(0, len(words), 4096):
+        encoded = tokenizer.encode_batch(words[at : at + 4096], add_special_tokens=False)
+        found += [np.array(one.ids, "<u4").tobytes() for one in encoded]
+    return found
 
 
 def encode_texts(docs: DataFrame, tokenizer_json: str, table_words: int = 1 << 17) -> DataFrame:
@@ -85,8 +97,8 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, table_words: int = 1 << 1
 
     ``tokenizer_json`` is the text of a tokenizer file whose words end in a marker and are
     split by ``WORD``. The word table holds at most ``table_words`` words, so its size is
-    bounded however large the corpus is; a word outside it is encoded where it occurs, once
-    per batch. Null and empty texts have no ids. Repeated rows give repeated results and
+    bounded however large the corpus is; a word outside it is encoded where it occurs, and
+    each task remembers what it has encoded. Null and empty texts have no ids. Repeated rows give repeated results and
     further columns are ignored.
     """
     spark = docs.sparkSession
@@ -98,17 +110,18 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, table_words: int = 1 << 1
         word, special = regex.compile(WORD), regex.compile(SPECIAL)
         source, table = shared.value
         own = _plain(source)
-        for batch in batches:
-            split = [blocks(text.as_py()) for text in batch.column(1)]
-            words_of = {block: split_words(block, word, special) for block in set().union(*split)}
+        ids_of: dict[str, bytes] = {}
+        for rows in _slices(batches):
+            split = [blocks(text.as_py()) for text in rows.column(1)]
+            if len(ids_of) > KEPT_BLOCKS:
+                ids_of.clear()
+            words_of = {block: split_words(block, word, special) for block in set().union(*split) - ids_of.keys()}
             missing = list({one for words in words_of.values() for one in words if one not in table})
             rare = dict(zip(missing, _encode(own, missing), strict=True))
-            ids_of = {
-                block: b"".join([table[one] if one in table else rare[one] for one in words])
-                for block, words in words_of.items()
-            }
+            for block, words in words_of.items():
+                ids_of[block] = b"".join([table[one] if one in table else rare[one] for one in words])
             ids = [b"".join(map(ids_of.__getitem__, text)) for text in split]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids binary")
 
