@@ -137,12 +137,16 @@ def fit_linear(features: np.ndarray, owner: np.ndarray, labels: np.ndarray, roun
 
     Only features that are clearly more frequent in bad texts take part, and their weights
     are never negative: harmless words cannot outvote a fault, however long the text is."""
-    used, column = np.unique(features, return_inverse=True)
-    times, bad = np.bincount(column), np.bincount(column, labels[owner])
+    times, bad = np.zeros(1 << LOG_BUCKETS), np.zeros(1 << LOG_BUCKETS)
+    for at in range(0, len(features), 1 << 20):
+        part = slice(at, at + (1 << 20))
+        times += np.bincount(features[part], minlength=len(times))
+        bad += np.bincount(features[part], labels[owner[part]], len(bad))
     mean = np.clip(labels.mean(), 1e-6, 1 - 1e-6) if len(labels) else 0.5
-    excess = (bad - times * mean) / np.sqrt(times * mean * (1 - mean))
-    keep = ((excess > 5) & (bad > 0.5 * times) & (times >= 4))[column]
-    column, owner = column[keep], owner[keep]
+    excess = (bad - times * mean) / np.sqrt(np.maximum(times, 1) * mean * (1 - mean))
+    keep = ((excess > 5) & (bad > 0.5 * times) & (times >= 4))[features]
+    used, column = np.unique(features[keep], return_inverse=True)
+    owner = owner[keep]
     weight, bias = np.zeros(len(used)), -2.0
     speed, bias_speed = np.full(len(used), 1e-8), 1e-8
     for _ in range(rounds):
@@ -216,8 +220,8 @@ def fit_scorers(
     schema = ", ".join(f"{group} bigint" for group in groups) + ", features array<int>"
     sample = texts.select("text", *groups).mapInArrow(describe, schema).toArrow()
     lists = sample.column("features").combine_chunks()
-    features = lists.flatten().to_numpy().astype(np.int64)
-    owner = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+    features = lists.flatten().to_numpy()
+    owner = np.repeat(np.arange(len(lists), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
     scorers = {}
     for group in groups:
         counts: Counter[int] = Counter()
