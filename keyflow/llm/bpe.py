@@ -25,7 +25,7 @@ from keyflow.session import read_table
 # The tokenizer's word pattern and its special tokens, which are cut out before words are.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 SPECIAL = r"<\|startoftext\|>|<\|endoftext\|>"
-KEPT_BLOCKS = 1 << 18  # parts of text whose ids a task remembers
+KEPT_WORDS = 1 << 18  # words outside the table whose ids a task remembers
 
 
 def normalized(text: str) -> str:
@@ -57,7 +57,7 @@ def blocks(text: str | None) -> list[str]:
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows with a few megabytes of text at a time, as lists of words take much more memory than text."""
     for batch in batches:
-        for rows, _, _ in text_slices(batch, max_bytes=1 << 22):
+        for rows, _, _ in text_slices(batch, max_bytes=1 << 21):
             yield rows
 
 
@@ -110,16 +110,19 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, table_words: int = 1 << 1
         word, special = regex.compile(WORD), regex.compile(SPECIAL)
         source, table = shared.value
         own = _plain(source)
-        ids_of: dict[str, bytes] = {}
+        rare: dict[str, bytes] = {}
         for rows in _slices(batches):
             split = [blocks(text.as_py()) for text in rows.column(1)]
-            if len(ids_of) > KEPT_BLOCKS:
-                ids_of.clear()
-            words_of = {block: split_words(block, word, special) for block in set().union(*split) - ids_of.keys()}
-            missing = list({one for words in words_of.values() for one in words if one not in table})
-            rare = dict(zip(missing, _encode(own, missing), strict=True))
-            for block, words in words_of.items():
-                ids_of[block] = b"".join([table[one] if one in table else rare[one] for one in words])
+            words_of = {block: split_words(block, word, special) for block in set().union(*split)}
+            if len(rare) > KEPT_WORDS:
+                rare.clear()
+            missing = list({one for words in words_of.values() for one in words if one not in table} - rare.keys())
+            rare.update(zip(missing, _encode(own, missing), strict=True))
+            ids_of = {
+                block: b"".join([table[one] if one in table else rare[one] for one in words])
+                for block, words in words_of.items()
+            }
+            del words_of
             ids = [b"".join(map(ids_of.__getitem__, text)) for text in split]
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
@@ -143,8 +146,10 @@ def decode_ids(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = np.array(shared.value, object)
         for batch in batches:
-            texts = [" ".join(piece[np.frombuffer(ids.as_py() or b"", "<u4")]) for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            for at in range(0, batch.num_rows, 512):
+                rows = batch.slice(at, 512)
+                texts = [" ".join(piece[np.frombuffer(ids.as_py() or b"", "<u4")]) for ids in rows.column(1)]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids binary, text string")
 
