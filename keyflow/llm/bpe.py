@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from keyflow.llm.storage import text_slices
+from keyflow.llm.storage import stored, text_slices
 from keyflow.session import read_table
 
 # The tokenizer's word pattern and its special tokens, which are cut out before words are.
@@ -62,7 +62,10 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_words(docs: DataFrame, table_words: int) -> DataFrame:
-    """The ``table_words`` most frequent words of all texts (``word``, ``times``)."""
+    """The most frequent words of all texts (``word``, ``times``), at most ``table_words``.
+
+    Words with about equal counts are all taken or all left out, so no task sorts or sends
+    more than the result."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word, special = regex.compile(WORD), regex.compile(SPECIAL)
@@ -79,7 +82,16 @@ def frequent_words(docs: DataFrame, table_words: int) -> DataFrame:
             )
 
     words = docs.select("text").mapInArrow(count, "word string, times bigint")
-    return words.groupBy("word").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "word").limit(table_words)
+    counted = stored(words.groupBy("word").agg(F.sum("times").alias("times")), "word-counts")
+    level = F.floor(F.log2("times") * 16)
+    levels = counted.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect()
+    lowest, total = None, 0
+    for row in levels:
+        total += row.words
+        if total > table_words:
+            break
+        lowest = row.level
+    return counted.where(level >= lowest if lowest is not None else F.lit(False))
 
 
 def _encode(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
