@@ -1,8 +1,8 @@
 """Equi-joins, lookups and blocklist exclusion.
 
-Broadcasting is only used behind a measured size: ``bounded_broadcast`` counts the
-small side first and broadcasts it only when it is under both the row limit and the
-estimated byte limit; beyond them the join stays a shuffle join, which adaptive
+Broadcasting is only used behind a measured size: ``bounded_broadcast`` measures
+the small side first and broadcasts it only when it is under both the row limit and the
+byte limit; beyond them the join stays a shuffle join, which adaptive
 execution can still split when a key is skewed.
 """
 
@@ -14,35 +14,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest lookup side shipped whole to every task: a row bound and an estimated byte bound.
+# Largest lookup side shipped whole to every task: a row bound and a byte bound.
 BROADCAST_ROW_LIMIT = 2_000_000
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
-# Estimated bytes per value by type, for the byte bound; text is counted generously.
-_TYPE_WIDTH = {
-    T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.LongType: 8,
-    T.FloatType: 4, T.DoubleType: 8, T.DateType: 4, T.TimestampType: 8,
-    T.TimestampNTZType: 8, T.DecimalType: 16, T.StringType: 64, T.BinaryType: 128,
-}
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
-def estimated_row_bytes(schema: T.StructType) -> int:
-    """A conservative size of one row of ``schema`` in bytes (nested values count 256)."""
-    return 16 + sum(_TYPE_WIDTH.get(type(f.dataType), 256) for f in schema.fields)
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """Rows of ``df`` and their bytes: 16 per value, and the full length of text and nested values."""
+    long = [F.octet_length(F.col(f"`{f.name}`").cast("string")) for f in df.schema if not isinstance(f.dataType, _FIXED_WIDTH)]
+    text = sum((F.coalesce(F.sum(one), F.lit(0)) for one in long), F.lit(0))
+    rows, size = df.agg(F.count("*"), text).first()
+    return rows, int(size) + 16 * rows * (1 + len(df.columns))
 
 
 def bounded_broadcast(
     df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
 ) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` is within both bounds, else ``df`` unchanged.
+    """``F.broadcast(df)`` when ``df`` is measured to be within both bounds, else ``df`` unchanged.
 
-    The check is an exact count of the (small) side, one cheap job before planning the
-    join, against a row bound and an estimated byte bound, so a lookup that grows with
-    the data falls back to a shuffle join instead of exhausting executor memory.
-    """
-    limit = min(max_rows, max_bytes // estimated_row_bytes(df.schema))
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    Beyond the bounds Spark joins by shuffle, with the same result."""
+    rows, size = measured_size(df)
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def pair_join(

@@ -45,19 +45,6 @@ def repartition_rows(df: DataFrame, n: int, keys: Sequence[str] | None = None) -
     return df.repartition(n)
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Deal rows round-robin over the cluster's cores when the input has fewer partitions.
-
-    A small file read as one or two splits would leave most cores idle during a
-    CPU-heavy parse. Large inputs already have more splits than cores and pass through
-    unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 @contextmanager
 def persisted(
     df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK

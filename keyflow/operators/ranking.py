@@ -20,7 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.operators.joins import BROADCAST_ROW_LIMIT
+from keyflow.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
+from keyflow.session import shared_dir
 
 
 def _names(keys: str | Sequence[str]) -> list[str]:
@@ -95,6 +96,9 @@ def rank_within_groups(
     ranged = ranged.withColumn(
         "_pos", F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)
     ).drop("_mono")
+    # Both reads below must see the same partitions, so the numbered rows are kept first.
+    shared_dir(spark)
+    ranged = ranged.checkpoint()
 
     segments = ranged.groupBy("_pid", *keys).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
@@ -107,11 +111,7 @@ def rank_within_groups(
         "_first",
         "_before",
     )
-    # The segment table has at most (groups + partitions) rows: broadcast it when the
-    # number of groups is small, otherwise join by (partition, group) with a shuffle.
-    groups = df.select(*keys).distinct().limit(max_broadcast_rows + 1).count()
-    if groups + n_parts <= max_broadcast_rows:
-        segments = F.broadcast(segments)
+    segments = bounded_broadcast(segments, max_broadcast_rows)  # at most (groups + partitions) rows
     cond = ranged["_pid"] == segments["_spid"]
     for k in keys:
         cond = cond & ranged[k].eqNullSafe(segments[f"_s_{k}"])

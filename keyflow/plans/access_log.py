@@ -185,14 +185,9 @@ def log_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "log_records")
 
 
-def parse_ready(records: DataFrame) -> DataFrame:
-    """Records spread over all cores before the CPU-heavy line parse (no-op for large inputs)."""
-    return layout.spread_for_cpu(records)
-
-
 def valid_requests(records: DataFrame) -> DataFrame:
     """Valid access lines, one per log position, with parsed fields."""
-    parsed = with_access_fields(parse_ready(records)).where(F.col("valid"))
+    parsed = with_access_fields(records).where(F.col("valid"))
     return parsed.dropDuplicates(POSITION)
 
 
@@ -220,7 +215,7 @@ def dedup_log_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bytes_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes sent and record count per status over well-formed lines (repeats kept)."""
-    parsed = with_access_fields(parse_ready(log_records(spark, base_dir).select("value")))
+    parsed = with_access_fields(log_records(spark, base_dir).select("value"))
     return (
         parsed.where(F.col("well_formed"))
         .groupBy("status")
@@ -233,7 +228,7 @@ def bytes_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def total_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total bytes over well-formed lines; null when no line has a numeric byte count."""
-    parsed = with_access_fields(parse_ready(log_records(spark, base_dir).select("value")))
+    parsed = with_access_fields(log_records(spark, base_dir).select("value"))
     return parsed.where(F.col("well_formed")).agg(F.sum("bytes").cast("long").alias("bytes"))
 
 
@@ -249,7 +244,7 @@ def ingest_access_log(records: DataFrame, out: str) -> tuple[str, str]:
     ``out/outcome=quarantine`` the positions with null, empty or invalid values and
     their raw value. Returns the two folders.
     """
-    parsed = with_access_fields(parse_ready(records)).dropDuplicates(POSITION)
+    parsed = with_access_fields(records).dropDuplicates(POSITION)
     valid = F.col("valid")
     rows = parsed.select(
         *POSITION,
@@ -327,7 +322,7 @@ def status_labels_from_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     status_text = F.when(F.size(parts) == 5, trim_blanks(F.get(parts, 3)))
     status = parse_int(status_text, "int")
     statuses = computed_once(
-        parse_ready(log_records(spark, base_dir).select("value")).select(status.alias("status")), ["status"]
+        log_records(spark, base_dir).select("value").select(status.alias("status")), ["status"]
     )
     counts = (
         statuses.where(F.col("status").isNotNull())
@@ -407,7 +402,7 @@ def client_bytes_salted(spark: SparkSession, base_dir: str, buckets: int = 8) ->
     The mean travels as a (sum, count) pair through both stages, so salting a hot
     address cannot change it; the salt is a hash of the log position.
     """
-    parsed = with_access_fields(parse_ready(log_records(spark, base_dir).select(*POSITION, "value")))
+    parsed = with_access_fields(log_records(spark, base_dir).select(*POSITION, "value"))
     lines = parsed.where(F.col("well_formed"))
     partials = {
         "requests": (F.count(F.lit(1)), "sum"),

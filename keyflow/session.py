@@ -2,13 +2,12 @@
 
 Jobs that write files (exports, streaming checkpoints, sinks read back) put them under
 the shared folder the cluster names in ``spark.checkpoint.dir``, so that every executor
-sees them and a lost executor does not lose them. Only when a session has no such
-folder (a local test session) does the helper create one.
+sees them and a lost executor does not lose them. A session without such a
+folder gets one in its warehouse, which executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +24,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, creating a local one only if none is set."""
+    """The session's shared checkpoint folder, or one in the warehouse if none is set."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="keyflow-checkpoints-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/keyflow-checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row ``value`` per line of the text files under ``path`` (terminators removed)."""
-    return spark.read.text(path).select("value")
+    return without_return(spark.read.option("lineSep", "\n").text(path), "value").select("value")
 
 
-def read_lines_with_file(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with the file they came from: ``file_path``, ``value``."""
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_path"), "value")
+def without_return(lines: DataFrame, column: str) -> DataFrame:
+    """``lines`` without the one carriage return that may end a line; others belong to the text."""
+    return lines.withColumn(column, F.regexp_replace(column, r"\r\z", ""))
 
 
 def read_json_records(

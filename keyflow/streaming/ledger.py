@@ -8,12 +8,11 @@ starts:
    larger offset), else
 2. the partition's earliest offset.
 
-Every batch keeps records at or above the partition's current position (the start,
-or one past the largest offset already consumed), counts distinct offsets and writes
-the next offset per partition into the batch's own ledger folder. A batch replayed
-after a failure overwrites its own ledger rows, and the stream checkpoint makes a
-restarted query continue after the last committed batch, so nothing is counted twice.
-The positions table is bounded by the number of log partitions and is broadcast.
+The stream checkpoint decides what has been read, so files may bring offsets in any order.
+Every batch keeps records at or above the partition's start and writes two things into
+folders of its own: the distinct offsets it saw, and the next offset per partition. A batch
+replayed after a failure overwrites what it wrote, a restarted query continues after the
+last committed batch, and offsets that several batches brought count once in the end.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.operators.joins import bounded_broadcast
-from keyflow.streaming.operators import BATCH_COLUMN, batch_ids, per_batch, write_batch
+from keyflow.streaming.operators import batch_ids, per_batch, write_batch
 
 PARTITION_KEY = ["topic", "partition"]
 
@@ -54,6 +53,11 @@ def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame | None:
     return spark.read.parquet(ledger_dir)
 
 
+def offsets_dir(ledger_dir: str) -> str:
+    """Folder of the offsets seen by each batch, beside the ledger."""
+    return f"{ledger_dir.rstrip('/')}-offsets"
+
+
 def consume_with_ledger(
     records: DataFrame,
     starts: DataFrame,
@@ -62,18 +66,12 @@ def consume_with_ledger(
     checkpoint: str,
 ) -> StreamingQuery:
     """Consume a record stream from ``starts`` (topic, partition, start) and keep the ledger."""
-    spark = records.sparkSession
     start_side = bounded_broadcast(starts)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         kept = batch.join(start_side, PARTITION_KEY, "inner").where(F.col("offset") >= F.col("start"))
-        done = read_ledger(spark, ledger_dir)
-        if done is not None:
-            earlier = done.where(F.col(BATCH_COLUMN) < F.lit(batch_id))
-            position = earlier.groupBy(*PARTITION_KEY).agg(F.max("next_offset").alias("_done"))
-            kept = kept.join(F.broadcast(position), PARTITION_KEY, "left").where(
-                F.col("_done").isNull() | (F.col("offset") >= F.col("_done"))
-            )
+        seen = kept.select(*PARTITION_KEY, "offset").distinct()
+        write_batch(seen, offsets_dir(ledger_dir), batch_id)
         saved = kept.groupBy(*PARTITION_KEY).agg(
             (F.max("offset") + 1).alias("next_offset"),
             F.count_distinct("offset").alias("records"),
@@ -103,8 +101,9 @@ def consumed_positions(
         return base.select(
             "group_id", *PARTITION_KEY, F.col("start").alias("next_offset"), F.lit(0).cast("long").alias("records")
         )
-    totals = done.groupBy(*PARTITION_KEY).agg(
-        F.max("next_offset").alias("_next"), F.sum("records").alias("_records")
+    seen = spark.read.parquet(offsets_dir(ledger_dir)).select(*PARTITION_KEY, "offset").distinct()
+    totals = seen.groupBy(*PARTITION_KEY).agg(
+        (F.max("offset") + 1).alias("_next"), F.count("*").alias("_records")
     )
     joined = base.join(totals, PARTITION_KEY, "left")
     return joined.select(

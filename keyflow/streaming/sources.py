@@ -20,6 +20,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.sources.files import without_return
+
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
 EARLIEST = -2
 LATEST = -1
@@ -144,10 +146,10 @@ def watch_folder(
     Columns: ``file_path``, ``line`` (terminator removed), plus any ``key=value``
     partition folders as columns.
     """
-    reader = spark.readStream
+    reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.text(folder)
+    stream = without_return(reader.text(folder), "value")
     extra = [c for c in stream.columns if c != "value"]
     return stream.select(
         F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"), *extra

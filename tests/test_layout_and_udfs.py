@@ -66,14 +66,3 @@ def test_map_in_batches_is_batch_size_independent(spark):
         got = sorted(tuple(r) for r in map_in_batches(df.repartition(3)).collect())
         assert got == expected
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-
-
-def test_spread_for_cpu_only_reshuffles_narrow_inputs(spark):
-    from keyflow.operators.layout import spread_for_cpu
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = table_from_range(spark, 1, 1000, cores * 2)
-    assert spread_for_cpu(wide) is wide
-    narrow = table_from_range(spark, 1, 1000, 1)
-    spread = spread_for_cpu(narrow)
-    assert spread.rdd.getNumPartitions() == cores and spread.count() == 1000
