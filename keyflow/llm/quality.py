@@ -113,14 +113,17 @@ def pattern_likelihoods(
 
     Labellers are taken as independent given the class; each has its own chances to vote
     good, bad or nothing for either class. At most ``false_alarms`` of its votes on good
-    texts are accusations, as faults come in kinds of which most labellers see only one."""
+    texts are accusations, as faults come in kinds of which most labellers see only one. How they vote on bad texts is
+    learned from texts that someone accuses, else labellers that never overlap would let the
+    bad class take in everything."""
     patterns = np.array(sorted(counts), np.int64)
     weight = np.array([counts[pattern] for pattern in patterns.tolist()], float)
     votes = (patterns[:, None] // 3 ** np.arange(labellers)) % 3
-    bad = np.where((votes == BAD).any(axis=1), 0.9, 0.01)
+    accused = (votes == BAD).any(axis=1)
+    bad = np.where(accused, 0.9, 0.01)
     for _ in range(rounds):
         scores = []
-        for belief in (1 - bad, bad):
+        for belief in (1 - bad, bad * accused):
             total = weight * belief
             table = np.array([[total[votes[:, at] == vote].sum() for vote in range(3)] for at in range(labellers)])
             table = (table + 0.5) / (table + 0.5).sum(axis=1, keepdims=True)
