@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from keyflow.plans import access_log, roster, words
 
 
@@ -34,8 +36,13 @@ def test_reports_parse_once_without_python(spark, sf001):
 
 
 def test_full_ranking_is_range_partitioned(spark, sf001):
-    text = plan(roster.province_height_rank(spark, sf001))
-    assert "rangepartitioning(province" in text and "BroadcastHashJoin" in text
+    ranked = roster.province_height_rank(spark, sf001)
+    assert "BroadcastHashJoin" in plan(ranked)
+    place = F.struct(F.coalesce("province", F.lit("")).alias("province"), "rank")
+    ranges = ranked.groupBy(F.spark_partition_id()).agg(F.min(place).alias("low"), F.max(place).alias("high"))
+    ranges = sorted((tuple(row.low), tuple(row.high)) for row in ranges.collect())
+    assert len(ranges) > 1
+    assert all(before[1] < after[0] for before, after in zip(ranges, ranges[1:], strict=False))
 
 
 def test_lookup_broadcasts_the_reduced_people(spark, sf001):
