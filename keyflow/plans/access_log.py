@@ -235,16 +235,18 @@ def total_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
 INGEST_COLUMNS = ["topic", "partition", "offset", "ip", "event_time", "request", "status", "bytes", "ts"]
 
 
-def ingest_access_log(records: DataFrame, out: str) -> tuple[str, str]:
+def ingest_access_log(records: DataFrame, out: str) -> DataFrame:
     """Write valid requests partitioned by event day and quarantine the rest, in one pass.
 
     Every position is parsed once and de-duplicated once (copies of a position are
     equal, so they agree on validity); one write then splits the rows by ``outcome``:
     ``out/outcome=valid`` holds the typed requests partitioned by ``day``,
     ``out/outcome=quarantine`` the positions with null, empty or invalid values and
-    their raw value. Returns the two folders.
+    their raw value. Only the latter carry it through the shuffles. Rows are gathered by
+    outcome and day before the write, large days in several parts, so each folder has few
+    files. Returns the table as read back.
     """
-    parsed = with_access_fields(records).dropDuplicates(POSITION)
+    parsed = with_access_fields(records)
     valid = F.col("valid")
     rows = parsed.select(
         *POSITION,
@@ -253,15 +255,15 @@ def ingest_access_log(records: DataFrame, out: str) -> tuple[str, str]:
         F.when(~valid, F.col("value")).alias("value"),
         F.when(valid, utc_day(F.col("event_time"))).alias("day"),
         F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias("outcome"),
-    )
-    rows.write.mode("errorifexists").partitionBy("outcome", "day").parquet(out)
-    return f"{out}/outcome=valid", f"{out}/outcome=quarantine"
+    ).dropDuplicates(POSITION)
+    rows.hint("rebalance", "outcome", "day").write.mode("errorifexists").partitionBy("outcome", "day").parquet(out)
+    return records.sparkSession.read.schema(rows.schema).parquet(out)
 
 
 def access_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed, de-duplicated requests table with malformed lines quarantined."""
-    table, _quarantine = ingest_access_log(log_records(spark, base_dir), fresh_dir(spark, "access-log"))
-    return spark.read.parquet(table).select(*INGEST_COLUMNS)
+    table = ingest_access_log(log_records(spark, base_dir), fresh_dir(spark, "access-log"))
+    return table.where(F.col("outcome") == "valid").select(*INGEST_COLUMNS)
 
 
 def daily_status_report(spark: SparkSession, base_dir: str) -> DataFrame:

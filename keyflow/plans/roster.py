@@ -446,24 +446,22 @@ def teacher_course_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def records_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Teacher rows to distributed records and back, fields by position and by name.
-
-    Both routes rebuild the same table; the positional one is returned.
-    """
-    table = read_table(spark, base_dir, "teacher_basic").select("name", "age", "married", "course")
-    schema = table.schema
-    by_position = table.rdd.map(lambda r: (r[0], r[1], r[2], r[3]))
-    return spark.createDataFrame(by_position, schema)
+def records_by_position(table: DataFrame) -> DataFrame:
+    """``table`` turned into distributed records and back, fields read by position."""
+    width = len(table.columns)
+    return table.sparkSession.createDataFrame(table.rdd.map(lambda r: tuple(r[at] for at in range(width))), table.schema)
 
 
-def records_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
+def records_by_name(table: DataFrame) -> DataFrame:
     """The same round trip with fields read by name."""
+    names = table.columns
+    return table.sparkSession.createDataFrame(table.rdd.map(lambda r: Row(**{name: r[name] for name in names})), table.schema)
+
+
+def records_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Teacher rows to distributed records and back, first by position and then by name."""
     table = read_table(spark, base_dir, "teacher_basic").select("name", "age", "married", "course")
-    records = table.rdd.map(
-        lambda r: Row(name=r["name"], age=r["age"], married=r["married"], course=r["course"])
-    )
-    return spark.createDataFrame(records, table.schema)
+    return records_by_name(records_by_position(table))
 
 
 def province_avg_height_udaf(spark: SparkSession, base_dir: str, buckets: int = 64) -> DataFrame:

@@ -22,14 +22,14 @@ from keyflow.plans.words import WORD_COUNT_SQL
 from keyflow.session import fresh_dir, read_table, table_path
 from keyflow.streaming.ledger import consume_with_ledger, consumed_positions, start_positions
 from keyflow.streaming.operators import (
-    current_counts,
-    current_window_counts,
     batch_folder,
+    current_counts,
     per_batch,
+    read_batches,
     running_counts,
     stream_words,
+    summed_window_counts,
     to_files,
-    windowed_counts,
     write_batch,
 )
 from keyflow.streaming.sources import RECORD_COLUMNS, read_log_files, read_table_stream
@@ -40,6 +40,8 @@ DEFAULT_GROUP = "ops:nightly-report"
 DEFAULT_SKIP = 1000
 # Files of a log export taken per micro-batch, so a large backlog drains in bounded batches.
 FILES_PER_BATCH = 256
+# Columns that ``split_lines_batch`` writes.
+SPLIT_LINES = "topic string, partition int, offset bigint, ip string, info string, value string, outcome string"
 
 STREAM_LOG_DECODE_SQL = """
 SELECT topic, "partition", "offset", msg_key AS key, value, ts AS timestamp FROM log_records
@@ -124,7 +126,10 @@ def records_from(stream: DataFrame, starts: DataFrame) -> DataFrame:
 def stream_from_offsets(spark: SparkSession, base_dir: str, skip: int = DEFAULT_SKIP) -> DataFrame:
     """Records from a given start offset per partition, inclusive."""
     out = fresh_dir(spark, "log-from-offsets")
-    kept = records_from(log_stream(spark, base_dir), partition_starts(spark, base_dir, skip))
+    starts = partition_starts(spark, base_dir, skip)
+    # Written once, so that batches read this small table and not the whole log again.
+    starts.write.parquet(f"{out}/starts")
+    kept = records_from(log_stream(spark, base_dir), spark.read.schema(starts.schema).parquet(f"{out}/starts"))
     to_files(kept, f"{out}/records", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/records").select(*RECORD_COLUMNS)
 
@@ -156,7 +161,7 @@ def split_lines_batch(batch: DataFrame, out: str, batch_id: int, blocked: DataFr
 
 def split_output(spark: SparkSession, out: str, outcome: str) -> DataFrame:
     """The rows ``split_lines_batch`` wrote under ``outcome`` over all batches."""
-    written = spark.read.parquet(out).where(F.col("outcome") == F.lit(outcome))
+    written = read_batches(spark, out, SPLIT_LINES).where(F.col("outcome") == F.lit(outcome))
     if outcome == "records":
         return written.select("topic", "partition", "offset", "ip", "info")
     return written.select("topic", "partition", "offset", "value")
@@ -186,20 +191,13 @@ def stream_blocklist_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     return split_output(spark, f"{out}/lines", "records")
 
 
-def stream_window_ip_counts(spark: SparkSession, base_dir: str, watermark: str | None = None) -> DataFrame:
-    """Records per client key over 6-second windows sliding by 4 seconds (event time ``ts``).
-
-    Without ``watermark`` every window stays in state so arbitrarily late records count;
-    a watermark such as ``"6 hours"`` (see ``access_log.delay_histogram``) bounds it.
-    """
+def stream_window_ip_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records per client key over 6-second windows sliding by 4 seconds (event time ``ts``)."""
     out = fresh_dir(spark, "log-windows")
     keyed = log_stream(spark, base_dir).where(F.col("key").isNotNull()).select(
         F.col("key").alias("ip"), "timestamp"
     )
-    windowed_counts(keyed, "timestamp", "ip", 6, 4, f"{out}/counts", f"{out}/checkpoint", watermark=watermark)
-    return current_window_counts(spark, f"{out}/counts", "ip").select(
-        "window_start", "window_end", "ip", "count"
-    )
+    return summed_window_counts(keyed, "timestamp", "ip", 6, 4, f"{out}/counts", f"{out}/checkpoint")
 
 
 def stream_running_word_count(spark: SparkSession, base_dir: str, mode: str = "complete") -> DataFrame:
@@ -219,8 +217,10 @@ def stream_batch_record_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         row = spark.createDataFrame([(batch_id, n)], "batch long, records long")
         write_batch(row.withColumn("batch_time", F.current_timestamp()), f"{out}/counts", batch_id)
 
-    per_batch(log_stream(spark, base_dir, max_files_per_trigger=1), count_batch, f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/counts").select("batch", "batch_time", "records")
+    per_batch(log_stream(spark, base_dir), count_batch, f"{out}/checkpoint")
+    return read_batches(spark, f"{out}/counts", "batch bigint, batch_time timestamp, records bigint").select(
+        "batch", "batch_time", "records"
+    )
 
 
 def word_counts_per_file(lines: DataFrame, out: str, checkpoint: str, file_col: str = "path") -> DataFrame:
@@ -236,7 +236,7 @@ def word_counts_per_file(lines: DataFrame, out: str, checkpoint: str, file_col:
         write_batch(words.groupBy(file_col, "word").agg(F.count(F.lit(1)).alias("count")), out, batch_id)
 
     per_batch(lines.select(file_col, "line"), count_batch, checkpoint)
-    return spark.read.parquet(out).select(file_col, "word", "count")
+    return read_batches(spark, out, f"{file_col} string, word string, count bigint").select(file_col, "word", "count")
 
 
 def consume_log_with_ledger(spark: SparkSession, base_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:

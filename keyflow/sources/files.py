@@ -8,6 +8,8 @@ should select and filter right after reading.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,9 +54,28 @@ def read_csv_with_header(
     """Delimited files with a header line and comment lines; all columns are strings.
 
     Lines starting with ``comment`` are skipped; the first remaining line of each
-    file names the columns.
+    file names the columns. A first pass over the lines finds these headers; files with
+    different ones are read apart and united by column name, missing columns null.
     """
-    return spark.read.option("header", True).option("sep", sep).option("comment", comment).csv(path)
+    lines = spark.read.text(path).select(
+        F.trim("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
+    )
+    headers = (
+        lines.where((F.col("line") != "") & ~F.col("line").startswith(comment))
+        .groupBy("file")
+        .agg(F.min_by("line", "place").alias("header"))
+        .groupBy("header")
+        .agg(F.sort_array(F.collect_list("file")).alias("files"))
+        .orderBy("files")
+        .collect()
+    )
+    reader = spark.read.option("header", True).option("sep", sep).option("comment", comment)
+    if len(headers) < 2:
+        return reader.csv(path)
+    tables = [reader.csv([unquote(file) for file in row.files]) for row in headers]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
 
 
 def read_orc(spark: SparkSession, path: str) -> DataFrame:

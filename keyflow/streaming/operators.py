@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from keyflow.functions.text import raw_split
 
@@ -127,6 +128,13 @@ def batch_ids(spark: SparkSession, out: str) -> list[int]:
     )
 
 
+def read_batches(spark: SparkSession, out: str, schema: StructType | str) -> DataFrame:
+    """The rows of every batch written under ``out``; none if no batch had any."""
+    if not batch_ids(spark, out):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(out)
+
+
 def latest_batch_id(spark: SparkSession, out: str) -> int:
     """The largest batch id written under ``out``."""
     ids = batch_ids(spark, out)
@@ -212,19 +220,41 @@ def windowed_counts(
     watermark bounds the state at the price of dropping records later than it.
     """
     source = stream.withWatermark(time_col, watermark) if watermark else stream
-    windowed = source.withColumn("w", sliding_window(F.col(time_col), length_s, slide_s))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out, batch_id)
+
+    counts = count_in_windows(source, time_col, key, length_s, slide_s)
+    return run_until_drained(counts.writeStream.outputMode("update").foreachBatch(each), checkpoint)
+
+
+def count_in_windows(rows: DataFrame, time_col: str, key: str, length_s: int, slide_s: int) -> DataFrame:
+    """Records per (sliding window, key) of a stream or a table."""
+    windowed = rows.withColumn("w", sliding_window(F.col(time_col), length_s, slide_s))
     start = F.col("w.start")
     if slide_s > length_s:
         windowed = windowed.where(in_gapped_window(F.col(time_col), F.col("w"), length_s))
         start = F.col("w.end") - F.expr(f"INTERVAL {length_s} SECONDS")
     counts = windowed.groupBy("w", key).agg(F.count(F.lit(1)).alias("count"))
-    flat = counts.select(start.alias("window_start"), F.col("w.end").alias("window_end"), key, "count")
+    return counts.select(start.alias("window_start"), F.col("w.end").alias("window_end"), key, "count")
+
+
+def summed_window_counts(
+    stream: DataFrame, time_col: str, key: str, length_s: int, slide_s: int, out: str, checkpoint: str
+) -> DataFrame:
+    """Per (sliding window, key) record counts of a whole backlog, however late a record comes.
+
+    Each batch counts its own records into its own folder and the result adds them up, so
+    no window is kept as state between batches.
+    """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+        write_batch(count_in_windows(batch, time_col, key, length_s, slide_s), out, batch_id)
 
-    writer = flat.writeStream.outputMode("update").foreachBatch(each)
-    return run_until_drained(writer, checkpoint)
+    per_batch(stream, each, checkpoint)
+    schema = count_in_windows(stream, time_col, key, length_s, slide_s).schema
+    written = read_batches(stream.sparkSession, out, schema)
+    return written.groupBy("window_start", "window_end", key).agg(F.sum("count").alias("count"))
 
 
 def current_window_counts(spark: SparkSession, out: str, key: str) -> DataFrame:
