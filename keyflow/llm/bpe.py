@@ -51,7 +51,8 @@ def blocks(text: str | None) -> list[str]:
     """The parts of a text between white space, which no word or special token crosses."""
     if not text:
         return []
-    return regex.findall(r"\S+", text) if regex.search("[\x1c-\x1f]", text) else text.split()
+    # Only str.split takes these four separators for white space; single characters are found fastest.
+    return regex.findall(r"\S+", text) if any(mark in text for mark in "\x1c\x1d\x1e\x1f") else text.split()
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
