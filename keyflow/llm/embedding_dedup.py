@@ -20,6 +20,7 @@ from keyflow.llm.storage import stored
 from keyflow.session import read_table
 
 BLOCK = 4096  # vectors of one bucket that a task compares with another such block at a time
+GROUP_BYTES = 1 << 26  # vectors of small buckets that are compared in one go
 
 
 def learn_rotations(sample: np.ndarray, count: int, rounds: int = 30) -> np.ndarray:
@@ -80,7 +81,7 @@ def near_vectors(embeddings: DataFrame, min_cosine: float = 0.95, recall: float
 
     found = embeddings.select("vec_id", "embedding").where("vec_id is not null").mapInArrow(unit, "vec_id bigint, unit binary")
     units = stored(found.distinct(), "unit-vectors")
-    count = units.count()
+    count, size = units.agg(F.count("*"), F.coalesce(F.sum(F.length("unit")), F.lit(0))).first()
     bits, tables = table_plan(count, min_cosine, recall)
     sample = [row.unit for row in units.orderBy(F.xxhash64("vec_id", "unit")).limit(sample_rows).select("unit").collect()]
     plans = {}
@@ -115,18 +116,21 @@ def near_vectors(embeddings: DataFrame, min_cosine: float = 0.95, recall: float
     filed = stored(units.mapInArrow(file, "bucket bigint, vec_id bigint, unit binary"), "buckets")
     sizes = filed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     blocks = F.ceil(F.col("size") / BLOCK)
-    own = F.pmod(F.xxhash64("vec_id"), F.col("blocks"))
+    own = F.pmod(F.xxhash64("vec_id", "unit"), F.col("blocks"))
     pairs = F.transform(
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
         lambda other: F.struct(F.least("own", other).alias("low"), F.greatest("own", other).alias("high")),
     )
+    # Buckets of one block are compared many at a time, each pair of blocks of a larger one by itself.
+    groups = max(1, spark.sparkContext.defaultParallelism * 4, size * tables // GROUP_BYTES)
+    group = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("bucket"), F.lit(groups)))
     dealt = (
         filed.join(sizes, "bucket")
         .withColumn("blocks", blocks)
         .withColumn("own", own)
-        .select("bucket", "vec_id", "unit", "own", F.explode(pairs).alias("pair"))
-        .select("bucket", "vec_id", "unit", "own", "pair.low", "pair.high")
-        .withColumn("share", F.xxhash64("bucket", "low", "high"))
+        .withColumns({"group": group, "large": F.when(F.col("blocks") > 1, F.col("bucket"))})
+        .select("group", "large", "bucket", "vec_id", "unit", "own", F.explode(pairs).alias("pair"))
+        .select("group", "large", "bucket", "vec_id", "unit", "own", "pair.low", "pair.high")
     )
 
     def compare(rows: list[tuple[int, int, int, int, int]], raw: list[bytes]) -> tuple[dict[int, int], list[tuple[int, int]]]:
@@ -166,13 +170,7 @@ def near_vectors(embeddings: DataFrame, min_cosine: float = 0.95, recall: float
         a, b, times = zip(*out, strict=True) if out else ((), (), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "times": pa.array(times, pa.int64())})
 
-    shares = max(1, spark.sparkContext.defaultParallelism * 4, count * tables // 200_000)
-    linked = (
-        dealt.withColumn("task", F.pmod("share", F.lit(shares)))
-        .drop("share")
-        .groupBy("task")
-        .applyInArrow(link, "a bigint, b bigint, times bigint")
-    )
+    linked = dealt.groupBy("group", "large", "low", "high").applyInArrow(link, "a bigint, b bigint, times bigint")
     linked = stored(linked, "vector-links")
     groups = connected_components(linked.where("a <> b").select("a", "b"))
     links = linked.groupBy(F.col("a").alias("own")).agg(F.sum("times").alias("times"))

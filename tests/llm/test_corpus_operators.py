@@ -179,3 +179,19 @@ def test_near_vectors_match_brute_force(spark):
     assert sum(got[at].n_links for at in range(len(want))) >= 0.9 * want.sum()
     assert all(got[at].n_links <= want[at] for at in range(len(want)))
     assert all(got[at].n_links == 0 and got[at].component_id == at for at in (900, 901, 902, 903))
+
+
+def test_large_buckets_are_compared_two_blocks_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 8)
+    seen, group_by = [], type(spark.range(0)).groupBy
+
+    def watched(frame, *keys):
+        if "vec_id" in frame.columns and "high" in frame.columns:
+            seen.extend(row["count"] for row in group_by(frame, *keys).count().collect())
+        return group_by(frame, *keys)
+
+    monkeypatch.setattr(type(spark.range(0)), "groupBy", watched)
+    rows = [(at, [1.0, 2.0, 3.0, 4.0]) for at in range(400)]
+    got = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(row.n_links, row.component_id) for row in got} == {(399, 0)}
+    assert seen and max(seen) <= 6 * 8
