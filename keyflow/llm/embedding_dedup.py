@@ -45,6 +45,26 @@ def table_plan(count: int, min_cosine: float, recall: float) -> tuple[int, int]:
     return bits, math.ceil(math.log(1 - recall) / math.log(1 - meet))
 
 
+def centre_plan(sample: np.ndarray, min_cosine: float, recall: float, bits: int, tables: int) -> tuple[np.ndarray, int]:
+    """What to take off the vectors before they become bits, and the tables needed then.
+
+    Less their mean, vectors with a common direction spread over more buckets, but the angle
+    between near ones widens. How much is measured between ``sample`` and made-up partners
+    right at ``min_cosine``. Where that takes over four times ``tables``, nothing is taken off."""
+    centre = sample.mean(axis=0)
+    aside = np.random.default_rng(0).standard_normal(sample.shape)
+    aside -= (aside * sample).sum(axis=1, keepdims=True) * sample
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    one, other = sample - centre, min_cosine * sample + math.sqrt(1 - min_cosine**2) * aside - centre
+    lengths = np.linalg.norm(one, axis=1) * np.linalg.norm(other, axis=1)
+    cosine = np.clip((one * other).sum(axis=1) / np.maximum(lengths, 1e-9), -1, 1)
+    missed = 1 - (1 - np.arccos(cosine) / math.pi) ** bits
+    for needed in range(tables, 4 * tables + 1):
+        if (missed**needed).mean() <= 1 - recall:
+            return centre, needed
+    return np.zeros_like(centre), tables
+
+
 def _units(batch_column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Rows with a usable vector (no null, finite, not zero) and their unit vectors, by length."""
     rows, vectors = [], []
@@ -84,11 +104,16 @@ def near_vectors(embeddings: DataFrame, min_cosine: float = 0.95, recall: float
     count, size = units.agg(F.count("*"), F.coalesce(F.sum(F.length("unit")), F.lit(0))).first()
     bits, tables = table_plan(count, min_cosine, recall)
     sample = [row.unit for row in units.orderBy(F.xxhash64("vec_id", "unit")).limit(sample_rows).select("unit").collect()]
-    plans = {}
-    for length in {len(one) for one in sample}:
-        own = np.frombuffer(b"".join(one for one in sample if len(one) == length)).reshape(-1, length // 8)
-        centre = own.mean(axis=0)
-        plans[length] = centre, learn_rotations(own - centre, math.ceil(bits * tables / own.shape[1]))
+    samples = {
+        length: np.frombuffer(b"".join(one for one in sample if len(one) == length)).reshape(-1, length // 8)
+        for length in {len(one) for one in sample}
+    }
+    centres = {length: centre_plan(own, min_cosine, recall, bits, tables) for length, own in samples.items()}
+    tables = max([tables, *(needed for _, needed in centres.values())])
+    plans = {
+        length: (centres[length][0], learn_rotations(own - own.mean(axis=0), math.ceil(bits * tables / own.shape[1])))
+        for length, own in samples.items()
+    }
     shared = spark.sparkContext.broadcast(plans)
 
     def codes(raw: list[bytes]) -> np.ndarray:

@@ -195,3 +195,16 @@ def test_large_buckets_are_compared_two_blocks_at_a_time(spark, monkeypatch):
     got = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert {(row.n_links, row.component_id) for row in got} == {(399, 0)}
     assert seen and max(seen) <= 6 * 8
+
+
+@pytest.mark.parametrize("lean", [1.0, 2.0])
+def test_near_vectors_with_a_common_direction_are_found(spark, lean):
+    draw = np.random.default_rng(3)
+    one = draw.standard_normal((2000, 64)) + lean
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside = draw.standard_normal(one.shape)
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    other = 0.951 * one + (1 - 0.951**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = [(at, vector.tolist()) for at, vector in enumerate(np.concatenate([one, other]))]
+    got = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert got.where("n_links > 0").count() >= 0.94 * len(rows)
