@@ -25,13 +25,18 @@ SITE_RULES = [
     ("block", "com", "/de/"),
 ]
 
-# Verdict and pattern for hosts that no site rule covers. Each must hold a literal word.
-HOST_PATTERNS = [
-    ("block", "spam", r"(^|[.-])spam([.-]|\d)"),
-    ("block", "casino", r"(^|[.-])casino([.-]|\d)"),
-    ("block", "ads", r"(^|\.)ads\d*\."),
-    ("block", "tracker", r"(^|[.-])tracker([.-]|\d)"),
-]
+# Words that mark a host as spam, pill trade, adult content, betting, advertising or tracking.
+BAD_WORDS = (
+    "spam pills viagra cialis adult porn xxx casino casinos bet bets betting gambling poker roulette jackpot "
+    "ad ads adserver adservice advertising doubleclick tracker trackers tracking"
+).split()
+
+# Verdict, literal word and pattern for hosts that no site rule covers. The word must stand
+# by itself in the host, but digits may follow it.
+HOST_PATTERNS = [("block", word, rf"^([^/]*[.-])?{word}([.-]|\d)") for word in BAD_WORDS]
+
+# A token is a run of letters or of digits, so "spam4" holds the token "spam".
+_TOKEN = "[a-z]+|[0-9]+"
 
 _RULE = "name string, verdict string, pattern string, length int, tokens array<string>"
 
@@ -40,8 +45,8 @@ def site_rules(spark: SparkSession, rules: list[tuple[str, str, str]] = SITE_RUL
     """Rules (verdict, host, path) that fit a host with its subdomains where the path starts alike."""
     rows = []
     for verdict, host, path in rules:
-        whole = [part for part in re.split(r"[^0-9a-z]+", path.lower().rpartition("/")[0]) if part]
-        tokens = [f"host:{part}" for part in re.findall("[0-9a-z]+", host.lower())] + [f"path:{part}" for part in whole]
+        whole = re.findall(_TOKEN, path.lower().rpartition("/")[0])
+        tokens = [f"host:{part}" for part in re.findall(_TOKEN, host.lower())] + [f"path:{part}" for part in whole]
         pattern = f"^([^/]*\\.)?{re.escape(host)}{re.escape(path)}"
         rows.append((host + path, verdict, pattern, len(host + path), tokens or ["any:"]))
     return spark.createDataFrame(rows, _RULE)
@@ -64,7 +69,7 @@ def address_parts(url: Column) -> tuple[Column, Column]:
 
 def _tokens(host: Column, path: Column) -> Column:
     def named(kind: str, text: Column) -> Column:
-        return F.transform(F.regexp_extract_all(F.lower(text), F.lit("[0-9a-z]+"), F.lit(0)), lambda one: F.concat(F.lit(kind), one))
+        return F.transform(F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), F.lit(0)), lambda one: F.concat(F.lit(kind), one))
 
     return F.array_distinct(F.concat(named("host:", host), named("path:", path), F.array(F.lit("any:"))))
 

@@ -208,3 +208,12 @@ def test_near_vectors_with_a_common_direction_are_found(spark, lean):
     rows = [(at, vector.tolist()) for at, vector in enumerate(np.concatenate([one, other]))]
     got = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
     assert got.where("n_links > 0").count() >= 0.94 * len(rows)
+
+
+def test_bad_hosts_are_blocked_with_digits_and_hyphens(spark):
+    bad = ["ads-track.example.com", "m.ads1.example.net", "free-bets.example.com", "spam4.example.net", "casino77.example.org", "tracking.example.net",
+           "cheap-pills.example.com", "adult-x.example.com"]
+    good = ["loads.example.net", "alphabets.example.com", "spammer4.example.net", "www.example.net/ads/1", "example.net/x.spam.html"]
+    pages = spark.createDataFrame([(at, f"http://{url}") for at, url in enumerate(bad + good)], "page_id long, url string")
+    got = {row.page_id: row.verdict for row in url_filter.judge_addresses(pages, url_filter.host_patterns(spark)).collect()}
+    assert [got[at] for at in range(len(got))] == ["block"] * len(bad) + ["allow"] * len(good)
