@@ -217,3 +217,29 @@ def test_bad_hosts_are_blocked_with_digits_and_hyphens(spark):
     pages = spark.createDataFrame([(at, f"http://{url}") for at, url in enumerate(bad + good)], "page_id long, url string")
     got = {row.page_id: row.verdict for row in url_filter.judge_addresses(pages, url_filter.host_patterns(spark)).collect()}
     assert [got[at] for at in range(len(got))] == ["block"] * len(bad) + ["allow"] * len(good)
+
+
+def test_license_notices_survive_small_changes(spark):
+    want = {
+        "Licensed under the Apache License 2.0": "apache-2-notice",
+        "Licensed under the Apache Software License, Version 2.0": "apache-2-notice",
+        "It is released under the GNU Public License, version 3": "gpl-3",
+        "licensed under the GNU General Public License, version 2": "",
+        "Licensed under the Mozilla License, Version 2.0": "",
+        "licensed under a Creative Commons Attribution 4.0 license": "",
+    }
+    rows = {row.doc_id: row for row in license_scan.scan_licenses(documents(spark, [f"{prose(1)} {text} {prose(2)}" for text in want])).collect()}
+    assert [rows[at].labels for at in range(len(want))] == list(want.values())
+
+
+def test_any_two_changed_words_leave_a_notice_found():
+    for label, text in license_scan.NOTICES:
+        finder = license_scan.NoticeFinder([(label, text)], 0.7)
+        words = re.findall("[a-z0-9]+", text.lower())
+        free = [at for at, word in enumerate(words) if finder.words[0][at] not in finder.fixed[0]]
+        for one in free:
+            for other in free:
+                for put in ([], ["other"]):
+                    changed = [new for at, word in enumerate(words) for new in (put if at in (one, other) else [word])]
+                    data = np.frombuffer(" ".join(changed).encode(), np.uint8)
+                    assert label in finder.find(*hash_words(data, np.array([0, len(data)])))[0], changed
