@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.hashfilter import build_filter, may_hold, share_filter
-from keyflow.llm.storage import stored, text_slices
+from keyflow.llm.storage import stored, text_slices, without_rows
 from keyflow.llm.wordhash import hash_words, inside_one_text, window_hashes
 from keyflow.session import read_table
 
@@ -125,10 +125,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, min_s
     theirs = item_words.select(
         F.col("doc_id").alias("own_id"), F.col("text_key").alias("item_key"), F.col("words").alias("item_words")
     )
+    same = (
+        F.col("own_doc").eqNullSafe(F.col("doc_id"))
+        & (F.col("own_key") == F.col("text_key"))
+        & (F.col("own_first") == F.col("first"))
+    )
     compared = (
         passages.select("doc_id", "text_key", "first", "words")
         .distinct()
-        .join(lined_up, ["doc_id", "text_key", "first"])
+        .withColumnsRenamed({"doc_id": "own_doc", "text_key": "own_key", "first": "own_first"})
+        .join(lined_up, same)
         .join(theirs, (F.col("item_id").eqNullSafe(F.col("own_id"))) & (lined_up.item_key == theirs.item_key))
         .select("doc_id", "text_key", "first", "words", "item_id", "shift", "item_words")
     )
@@ -181,11 +187,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, min_s
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage, with their columns unchanged."""
-    leaks = stored(find_leaks(docs, benchmark, **options), "leaks").select(
-        F.col("doc_id").alias("leak_id"), F.col("text_key").alias("leak_key")
-    )
-    same = docs["doc_id"].eqNullSafe(leaks["leak_id"]) & (F.xxhash64(docs["text"]) == leaks["leak_key"])
-    return docs.join(leaks.distinct(), same, "left_anti")
+    return without_rows(docs, stored(find_leaks(docs, benchmark, **options), "leaks"))
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

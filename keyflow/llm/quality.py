@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.storage import stored, text_slices
+from keyflow.llm.storage import stored, text_slices, without_rows
 from keyflow.llm.wordhash import hash_words, mix
 from keyflow.session import read_table
 
@@ -174,7 +174,7 @@ def fit_scorers(
     ``annotations`` has ``doc_id``, ``junk`` and ``abuse`` (true, false or null for no
     opinion). Vote patterns are counted over all texts. The scorers are fitted on at most
     ``train_rows`` texts, annotated ones first and otherwise in an order given by a hash of
-    the id, so what the driver gathers is bounded."""
+    the id (of the text where there is none), so what the driver gathers is bounded."""
     spark, groups = docs.sparkSession, list(LABELLERS)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,11 +182,11 @@ def fit_scorers(
             for rows, data, bounds in text_slices(batch):
                 patterns, _, _ = examine(data, bounds)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), *[pa.array(patterns[group]) for group in groups]], ["doc_id", *groups]
+                    [*rows.columns[:2], *[pa.array(patterns[group]) for group in groups]], ["doc_id", "text_key", *groups]
                 )
 
-    votes = docs.select("doc_id", "text").mapInArrow(
-        vote, "doc_id bigint, " + ", ".join(f"{group} bigint" for group in groups)
+    votes = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        vote, "doc_id bigint, text_key bigint, " + ", ".join(f"{group} bigint" for group in groups)
     )
     if annotations is None:
         annotations = spark.createDataFrame([], "doc_id bigint, junk boolean, abuse boolean")
@@ -199,17 +199,16 @@ def fit_scorers(
 
     votes = stored(
         votes.join(opinions, F.col("doc_id") == F.col("own_id"), "left").select(
-            "doc_id", F.col("own_id").isNotNull().alias("annotated"), *map(with_opinion, groups)
+            "doc_id", "text_key", F.col("own_id").isNotNull().alias("annotated"), *map(with_opinion, groups)
         ),
         "votes",
     )
     counted = votes.groupBy(*groups).agg(F.count("*").alias("texts")).collect()
     chosen = (
-        votes.where("doc_id is not null")
-        .orderBy(F.desc("annotated"), F.xxhash64("doc_id"), *groups)
+        votes.orderBy(F.desc("annotated"), F.when(F.col("doc_id").isNull(), F.col("text_key")).otherwise(F.xxhash64("doc_id")), *groups)
         .limit(train_rows)
-        .dropDuplicates(["doc_id"])
-        .withColumnRenamed("doc_id", "own_id")
+        .dropDuplicates(["doc_id", "text_key"])
+        .withColumnsRenamed({"doc_id": "own_id", "text_key": "own_key"})
     )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,7 +218,8 @@ def fit_scorers(
                 lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(features.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([*rows.columns[1:], lists], [*groups, "features"])
 
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("own_id"))
+    same = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.xxhash64("text") == F.col("own_key"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), same)
     schema = ", ".join(f"{group} bigint" for group in groups) + ", features array<int>"
     sample = texts.select("text", *groups).mapInArrow(describe, schema).toArrow()
     lists = sample.column("features").combine_chunks()
@@ -246,6 +246,11 @@ def score_quality(
     is above ``reject_above``. Null and empty texts have no fault and are kept. Repeated rows get equal scores
     and further columns are ignored.
     """
+    return _judged(docs, annotations, train_rows, reject_above).drop("text_key")
+
+
+def _judged(docs: DataFrame, annotations: DataFrame | None, train_rows: int = 20_000, reject_above: float = 0.5) -> DataFrame:
+    """``score_quality`` with ``text_key``, the hash of the text."""
     shared = docs.sparkSession.sparkContext.broadcast(fit_scorers(docs, annotations, train_rows))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,12 +265,12 @@ def score_quality(
                     faults.append(np.where(np.diff(bounds) > 0, likely, 0.0))
                 worst = np.maximum(*faults)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), *map(pa.array, faults), pa.array(1 - worst), pa.array(worst <= reject_above)],
-                    ["doc_id", "junk", "abuse", "score", "kept"],
+                    [*rows.columns[:2], *map(pa.array, faults), pa.array(1 - worst), pa.array(worst <= reject_above)],
+                    ["doc_id", "text_key", "junk", "abuse", "score", "kept"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        score, "doc_id bigint, junk double, abuse double, score double, kept boolean"
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        score, "doc_id bigint, text_key bigint, junk double, abuse double, score double, kept boolean"
     )
 
 
@@ -275,11 +280,9 @@ def known_faults(labels: DataFrame) -> DataFrame:
 
 
 def good_texts(docs: DataFrame, annotations: DataFrame | None = None, **options) -> DataFrame:
-    """The rows of ``docs`` that are kept, with their columns unchanged. Rows that share an id
-    go together, if one of them is rejected."""
-    rejected = score_quality(docs, annotations, **options).where(~F.col("kept")).select(F.col("doc_id").alias("bad_id"))
-    rejected = stored(rejected, "rejected").distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["bad_id"]), "left_anti")
+    """The rows of ``docs`` that are kept, with their columns unchanged. Each text is judged
+    by itself, also among rows that share an id or have none."""
+    return without_rows(docs, stored(_judged(docs, annotations, **options).where(~F.col("kept")), "rejected"))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.components import connected_components, spanning_links
-from keyflow.llm.storage import stored
+from keyflow.llm.storage import stored, without_rows
 from keyflow.session import read_table
 
 PIECES = tuple(np.uint64(((1 << width) - 1) << at) for at, width in ((0, 22), (22, 21), (43, 21)))
@@ -48,14 +48,18 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (a signed long with the same bits) of every row."""
+    """``doc_id``, ``text_key`` (hash of the text, which tells rows of one id apart) and
+    ``fingerprint`` (a signed long with the same bits) of every row."""
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(text.as_py(), shingle) for text in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            found = np.array([fingerprint(text.as_py(), shingle) for text in batch.column(2)], np.uint64)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(found.view(np.int64))], ["doc_id", "text_key", "fingerprint"]
+            )
 
-    return docs.select("doc_id", "text").mapInArrow(hash_texts, "doc_id bigint, fingerprint bigint")
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    return keyed.mapInArrow(hash_texts, "doc_id bigint, text_key bigint, fingerprint bigint")
 
 
 def _distance(values: np.ndarray, other: np.uint64, piece: np.uint64) -> np.ndarray:
@@ -167,6 +171,20 @@ def near_links(values: DataFrame, max_bits: int) -> DataFrame:
     return dealt.groupBy("shard").applyInArrow(compare, "a bigint, b bigint")
 
 
+def _grouped(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """``fingerprints`` with ``component`` (one long per group) and ``component_id`` (its smallest id)."""
+    marked = stored(fingerprints(docs, shingle), "fingerprints")
+    first = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    groups = connected_components(near_links(first, max_bits))
+    placed = first.join(groups, first.fingerprint == groups.node, "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
+    )
+    placed = stored(placed, "fingerprint-groups")
+    smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = placed.join(smallest, "component").select(F.col("fingerprint").alias("own"), "component", "component_id")
+    return marked.join(named, marked.fingerprint == named.own, "left").drop("own")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """Group the texts of ``docs`` (``doc_id``, ``text``) by SimHash.
 
@@ -176,26 +194,26 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     and blank texts have fingerprint zero and are linked like any other. Null ids never
     become a component's id unless it has no other. Further columns are ignored.
     """
-    marked = stored(fingerprints(docs, shingle), "fingerprints")
-    first = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    groups = connected_components(near_links(first, max_bits))
-    placed = first.join(groups, first.fingerprint == groups.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
-    )
-    placed = stored(placed, "fingerprint-groups")
-    smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = placed.join(smallest, "component").select(F.col("fingerprint").alias("own"), "component_id")
-    return marked.join(named, marked.fingerprint == named.own, "left").select(
+    return _grouped(docs, shingle, max_bits).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that stand for their group: those with its smallest id. Rows with
-    a null id stay only where their whole group has none."""
-    groups = stored(near_duplicates(docs, **options), "near-duplicates")
-    extra = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("extra_id"))
-    return docs.join(extra.distinct(), docs["doc_id"].eqNullSafe(extra["extra_id"]), "left_anti")
+    """One row of ``docs`` for each group: that with its smallest id, null only where the
+    whole group has none. Among rows of that id one text stays, and of equal rows one."""
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    groups = stored(_grouped(docs, **options).select("component", row.alias("row")), "near-duplicates")
+    rows = groups.groupBy("component", "row").agg(F.count("*").alias("times"))
+    best = groups.groupBy("component").agg(F.min("row").alias("best"))
+    is_best = F.col("row").eqNullSafe(F.col("best"))
+    judged = stored(rows.join(best, "component").select("row.doc_id", "row.text_key", "times", is_best.alias("best")), "group-rows")
+    kept = without_rows(docs, judged.where("not best"))
+    repeated = judged.where("best and times > 1")
+    if repeated.isEmpty():
+        return kept
+    one = without_rows(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return without_rows(kept, repeated).unionByName(one)
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

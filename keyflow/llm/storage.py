@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyflow.session import fresh_dir
 
@@ -20,6 +21,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without_rows(docs: DataFrame, rows: DataFrame, how: str = "left_anti") -> DataFrame:
+    """``docs`` less those in ``rows`` (``doc_id``, ``text_key``), or only those with ``left_semi``.
+    Null ids count as equal, and the hash of the text tells rows of one id apart."""
+    rows = rows.select(F.col("doc_id").alias("_row_id"), F.col("text_key").alias("_row_key")).distinct()
+    same = docs["doc_id"].eqNullSafe(rows["_row_id"]) & (F.xxhash64(docs["text"]) == rows["_row_key"])
+    return docs.join(rows, same, how)
+
+
 def text_slices(
     batch: pa.RecordBatch, column: str = "text", max_bytes: int = 1 << 20
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:

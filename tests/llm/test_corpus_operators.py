@@ -243,3 +243,25 @@ def test_any_two_changed_words_leave_a_notice_found():
                     changed = [new for at, word in enumerate(words) for new in (put if at in (one, other) else [word])]
                     data = np.frombuffer(" ".join(changed).encode(), np.uint8)
                     assert label in finder.find(*hash_words(data, np.array([0, len(data)])))[0], changed
+
+
+def test_rows_with_null_or_repeated_ids_are_judged_one_by_one(spark):
+    def rows(*pairs):
+        return spark.createDataFrame([(one, text, "x") for one, text in pairs], "doc_id long, text string, label string")
+
+    def kept(docs):
+        return sorted(((row.doc_id, row.text) for row in docs.collect()), key=str)
+
+    a, b, c, d = (prose(seed) for seed in range(4))
+    docs = rows((1, a), (None, a), (None, b), (2, c), (2, c), (2, c), (2, d), (None, None), (None, None))
+    assert kept(simhash.one_of_each(docs)) == sorted([(1, a), (None, b), (2, c), (2, d), (None, None)], key=str)
+
+    bench = spark.createDataFrame([(7, prose(1000, 40))], "item_id long, text string")
+    docs = rows((None, f"{a} {prose(1000, 40)} {b}"), (None, c), (3, d), (3, prose(1000, 40)))
+    assert kept(decontamination.without_leaks(docs, bench)) == sorted([(None, c), (3, d)], key=str)
+
+    good = [(None if seed % 2 else 5, prose(seed)) for seed in range(300)]
+    junk = [(None if seed % 2 else 5, prose(seed).replace(" ", " | ")) for seed in range(300, 330)]
+    named = [(1000 + seed, prose(seed)) for seed in range(400, 700)] + [(1000 + seed, prose(seed).upper()) for seed in range(700, 730)]
+    left = {row.text for row in quality.good_texts(rows(*good, *junk, *named)).collect()}
+    assert left >= {text for _, text in good} and not left & {text for _, text in junk}
