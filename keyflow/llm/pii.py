@@ -74,14 +74,16 @@ def pattern_spans(text: Column) -> Column:
 
 
 def disclosing_terms(
-    docs: DataFrame, min_bits: float = 6.0, min_share: float = 0.5, min_contexts: int = 6, reach: int = 40
+    docs: DataFrame, min_bits: float = 6.0, min_share: float = 0.5, max_chance: float = 0.01, reach: int = 40
 ) -> DataFrame:
     """Terms that give an entity away, with the texts of ``docs`` they stand in.
 
     A term is a word within ``reach`` characters of a direct identifier. It discloses the
-    identifier's entity if the two meet in ``min_contexts`` different surroundings or more,
-    if at least ``min_share`` of the term's different texts hold the entity, and if seeing the
-    term makes the entity ``2 ** min_bits`` times as likely. Returns ``doc_id``, ``text_key``
+    identifier's entity if at least ``min_share`` of the term's different texts hold the
+    entity, if seeing the term makes the entity ``2 ** min_bits`` times as likely, and if the
+    two meet too often for chance: in two different surroundings at least, and in so many that
+    among all pairs of term and entity the odds of even one such accident are at most
+    ``max_chance``. So few meetings suffice where they are exclusive. Returns ``doc_id``, ``text_key``
     and ``terms`` for every text with such a term, whether or not it holds the entity.
     """
     found = docs.select("text", F.xxhash64("text").alias("text_key"), pattern_spans(F.col("text")).alias("base"))
@@ -98,27 +100,42 @@ def disclosing_terms(
     )
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.concat_ws(" | ", "before", "after")), F.lit(_WORD), F.lit(0)))
     near = stored(near.select("text_key", "entity", F.xxhash64("before", "after").alias("context"), words.alias("words")), "contexts")
+    beside = near.select("entity", "context", "text_key", F.explode("words").alias("term"))
     together = (
-        near.select("entity", "context", "text_key", F.explode("words").alias("term"))
-        .groupBy("entity", "term")
+        beside.groupBy("entity", "term")
         .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("text_key").alias("both"))
-        .where(F.col("contexts") >= min_contexts)
+        .where("contexts > 1")
     )
-    together = stored(together, "term-entities")
-    wanted = together.select("term").distinct()
     every = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
-    mentions = stored(
-        docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(every).alias("term")).join(wanted, "term"),
-        "term-mentions",
-    )
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+
+    def mentioned(texts: DataFrame) -> DataFrame:
+        return texts.select("doc_id", "text_key", F.explode(every).alias("term")).join(together.select("term").distinct(), "term")
+
+    def may_tell(some: DataFrame) -> DataFrame:
+        """Leave out terms that already stand in too many of ``some`` texts to reach ``min_share``."""
+        counted = some.groupBy("term").agg(F.count_distinct("text_key").alias("least"))
+        return together.join(counted, "term", "left").where(F.col("both") >= min_share * F.coalesce("least", F.lit(0))).drop("least")
+
+    together = stored(may_tell(beside), "term-entities")
+    together = stored(may_tell(mentioned(keyed.where(F.pmod("text_key", F.lit(16)) == 0))), "rare-term-entities")
+    mentions = stored(mentioned(keyed), "term-mentions")
     texts = docs.select(F.xxhash64("text").alias("text_key")).agg(F.approx_count_distinct("text_key").alias("texts"))
+    pairs = near.select("entity", F.explode("words").alias("term")).agg(
+        F.approx_count_distinct(F.xxhash64("entity", "term")).alias("pairs")
+    )
     known = near.groupBy("entity").agg(F.count_distinct("text_key").alias("with_entity"))
-    share = F.col("both") / F.col("with_term")
+    share, usual = F.col("both") / F.col("with_term"), F.least(F.col("with_entity") / F.col("texts"), F.lit(1.0))
+    # Chernoff's bound on the odds of a share this high among the term's surroundings, in bits.
+    apart = F.when(share < 1, (1 - share) * (F.log2(1 - share) - F.log2(1 - usual))).otherwise(0.0)
+    evidence = F.col("contexts") / share * (share * F.log2(share / usual) + apart)
     telling = (
         together.join(mentions.groupBy("term").agg(F.count_distinct("text_key").alias("with_term")), "term")
         .join(known, "entity")
         .join(F.broadcast(texts), F.lit(True))
-        .where((share >= min_share) & (F.log2(share * F.col("texts") / F.col("with_entity")) >= min_bits))
+        .join(F.broadcast(pairs), F.lit(True))
+        .where((share >= min_share) & (F.log2(share / usual) >= min_bits))
+        .where(evidence >= F.log2(F.col("pairs") / max_chance))
         .select("term")
         .distinct()
     )

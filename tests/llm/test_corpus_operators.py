@@ -265,3 +265,15 @@ def test_rows_with_null_or_repeated_ids_are_judged_one_by_one(spark):
     named = [(1000 + seed, prose(seed)) for seed in range(400, 700)] + [(1000 + seed, prose(seed).upper()) for seed in range(700, 730)]
     left = {row.text for row in quality.good_texts(rows(*good, *junk, *named)).collect()}
     assert left >= {text for _, text in good} and not left & {text for _, text in junk}
+
+
+def test_few_but_exclusive_meetings_give_an_entity_away(spark):
+    def near(seed, name, address):
+        return f"{prose(seed, 30)} {name} {address} {prose(seed + 5000, 30)}"
+
+    texts = [near(seed, "Quillfeather", "q@example.org") for seed in range(3)] + [near(9, "Onceler", "o@example.org")]
+    texts += [near(seed, "", f"p{seed % 40}@example.org") for seed in range(20, 220)]
+    texts += [prose(seed, 60) for seed in range(300, 1500)] + ["quillfeather was here", "onceler too"]
+    rows = pii.find_personal_data(documents(spark, texts)).collect()
+    terms = {(row.doc_id, one.value.lower()) for row in rows for one in row.spans if one.kind == "term"}
+    assert terms == {(at, "quillfeather") for at in (0, 1, 2, len(texts) - 2)}
