@@ -76,9 +76,12 @@ def rank_within_groups(
     name: str = "rank",
     num_partitions: int | None = None,
     max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    rank_type: str = "int",
 ) -> DataFrame:
     """1-based position of every row within its group (null keys form one group).
 
+    Groups that may pass 2 billion rows need ``rank_type="long"``.
+
     Ranks run 1..n without gaps; rows equal in the group and order columns take
     consecutive ranks in either order. ``order`` must be a list of sort Columns.
     """
@@ -116,7 +119,7 @@ def rank_within_groups(
     for k in keys:
         cond = cond & ranged[k].eqNullSafe(segments[f"_s_{k}"])
     joined = ranged.join(segments, cond, "inner")
-    rank = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int")
+    rank = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast(rank_type)
     return joined.withColumn(name, rank).drop(
         "_pid", "_pos", "_spid", "_first", "_before", *[f"_s_{k}" for k in keys]
     )
