@@ -166,7 +166,8 @@ def _edits(turns: DataFrame) -> DataFrame:
     spans = stored(spans, "spans")
     longest = spans.agg(F.max("span")).first()[0] or 0
     while longest > 0:
-        spans = stored(spans.groupBy("conv_id", F.floor(F.col("span") / 2).alias("span")).applyInArrow(join, schema), "spans")
+        wider = spans.groupBy("conv_id", F.floor(F.col("span") / 2).alias("wider"))
+        spans = stored(wider.applyInArrow(join, schema), "spans")
         longest //= 2
     whole = F.filter("cells", lambda one: (one["p"] == 0) & one["q"].isin(*ENDS))
     best = F.array_min(F.transform(whole, lambda one: F.struct(one["cost"].alias("cost"), one["audit"].alias("audit"))))

@@ -21,6 +21,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +70,7 @@ class Plan:
         cost = (inside**2) @ (steps == -1).T + ((1 - inside) ** 2) @ (steps == 1).T
         best = np.argsort(cost, axis=1, kind="stable")[:, :visits]
         keys = own[:, None, :] + steps[best]
-        return bucket_keys(keys.reshape(-1, keys.shape[2]), table).reshape(best.shape)
+        return bucket_keys(keys.reshape(best.size, keys.shape[2]), table).reshape(best.shape)
 
 
 def bucket_keys(slots: np.ndarray, table: int) -> np.ndarray:
@@ -116,7 +117,7 @@ def make_plan(sample: np.ndarray, near: list[np.ndarray], rows: int, radius: flo
     # Enough projections for buckets of some hundred rows, by the spread of one projection over its slots.
     counts = np.unique(np.floor(plan.slots(np.concatenate(near), 0, False)), return_counts=True)[1] / sum(map(len, near))
     bits = max(float(-(counts * np.log2(counts)).sum()), 0.3)
-    depth = min(max(math.ceil(math.log2(max(rows / 512, 1)) / bits), 1), MAX_PROJECTIONS)
+    depth = min(math.ceil(math.log2(max(rows / 512, 1)) / bits), MAX_PROJECTIONS)
     plan.projections, plan.offsets = draw.normal(size=(tables, depth, size)), draw.random((tables, depth))
     everything = len(plan.steps)
     needed = []
@@ -205,7 +206,8 @@ def _search(rows: DataFrame, asked: DataFrame, plan, total: int, count: int) ->
     """For every distinct query its ``count`` best distinct vectors among all buckets it visits.
 
     Buckets are dealt to shards, large ones in several pieces. A query is sent once to each
-    shard that has a bucket for it, and streams past the vectors of that shard."""
+    shard that has a bucket for it, and streams past the vectors of that shard. One that lies so
+    far out that its buckets hold too few vectors goes to all shards of the first table."""
     tables = len(plan.value.projections)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,8 +241,11 @@ def _search(rows: DataFrame, asked: DataFrame, plan, total: int, count: int) ->
     visits = visits.select("asker", F.explode("buckets").alias("bucket")).join(sizes, F.col("bucket") == F.col("known"))
     visits = visits.select("asker", "bucket", "known", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("piece"))
     visits = visits.select("asker", "bucket", shard(F.col("piece"))).groupBy("asker", "shard").agg(F.collect_set("bucket").alias("buckets"))
-    sent = visits.join(asked.select(F.col("asker").alias("of"), "vector"), F.col("asker") == F.col("of"))
-    sent = sent.select("shard", "asker", F.lit(None).cast("bigint").alias("row_id"), F.lit(None).cast("array<bigint>").alias("ids"), "vector", "buckets")
+
+    def send(visits: DataFrame) -> DataFrame:
+        sent = visits.join(asked.select(F.col("asker").alias("of"), "vector"), F.col("asker") == F.col("of"))
+        none = [F.lit(None).cast("bigint").alias("row_id"), F.lit(None).cast("array<bigint>").alias("ids")]
+        return held.unionByName(sent.select("shard", "asker", *none, "vector", "buckets"))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, parts, known = None, [], None
@@ -257,11 +262,22 @@ def _search(rows: DataFrame, asked: DataFrame, plan, total: int, count: int) ->
                     known = known or _Shard(parts)
                     yield from known.answer(part, count)
 
-    stream = held.unionByName(sent).repartition(shards * tables, "shard").sortWithinPartitions("shard", F.col("asker").asc_nulls_first())
-    found = stream.select("shard", "asker", "row_id", "ids", "vector", "buckets").mapInArrow(match, "asker bigint, row_id bigint, ids array<bigint>, score double")
-    # The same vector may turn up in several tables, with the same score.
-    once = found.groupBy("asker", "row_id").agg(F.max("score").alias("score"), F.first("ids").alias("ids"))
-    return top_n_per_group(once, "asker", [F.desc("score"), F.col("row_id")], count).select("asker", "ids", "score")
+    def best(stream: DataFrame) -> DataFrame:
+        stream = stream.repartition(shards * tables, "shard").sortWithinPartitions("shard", F.col("asker").asc_nulls_first())
+        found = stream.select("shard", "asker", "row_id", "ids", "vector", "buckets").mapInArrow(
+            match, "asker bigint, row_id bigint, ids array<bigint>, score double"
+        )
+        # The same vector may turn up in several tables, with the same score.
+        once = found.groupBy("asker", "row_id").agg(F.max("score").alias("score"), F.first("ids").alias("ids"))
+        return top_n_per_group(once, "asker", [F.desc("score"), F.col("row_id")], count).select("asker", "ids", "score")
+
+    found = stored(best(send(visits)), "found-neighbours")
+    served = found.groupBy("asker").agg(F.count("*").alias("answers")).where(F.col("answers") >= min(count, total))
+    short = stored(asked.select("asker").join(served, "asker", "left_anti"), "short-answers")
+    if short.isEmpty():
+        return found
+    everywhere = short.select("asker", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(None).cast("array<bigint>").alias("buckets"))
+    return found.join(short, "asker", "left_anti").unionByName(best(send(everywhere)))
 
 
 def _runs(*columns: np.ndarray) -> list[tuple[int, int]]:
@@ -288,8 +304,9 @@ class _Shard:
         for at in range(0, queries.num_rows, 512):
             part = queries.slice(at, 512)
             asked, visited = matrix(part.column(4)), part.column(5)
-            owner = np.repeat(np.arange(len(asked)), np.diff(visited.offsets.to_numpy()))
-            open_to = np.zeros((len(asked), len(self.buckets)), bool)
+            owner = np.repeat(np.arange(len(asked)), pc.fill_null(pc.list_value_length(visited), 0).to_numpy())
+            # No list of buckets stands for all of them.
+            open_to = np.repeat(visited.is_null().to_numpy(zero_copy_only=False)[:, None], len(self.buckets), axis=1)
             open_to[owner, np.searchsorted(self.buckets, visited.flatten().to_numpy())] = True
             scores = np.where(np.repeat(open_to, self.sizes, axis=1), asked @ self.vectors.T, -np.inf)
             top = _best(scores, count)
