@@ -39,3 +39,10 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, not yet existing folder path under the shared folder, unique to this call."""
     return f"{shared_dir(spark).rstrip('/')}/keyflow/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, for results that several steps use."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

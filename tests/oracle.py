@@ -10,7 +10,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 TABLES = (
-    "log_records offset_ledger blocklist text_lines people scores raw_lines courses "
+    "log_records log_arrivals offset_ledger blocklist text_lines people scores raw_lines courses "
     "teacher_basic teacher_info"
 ).split()
 
