@@ -11,6 +11,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyflow.session import fresh_dir
+
 # Options of the delimited tables: comma-separated, text kept exactly (no trimming).
 DELIMITED_OPTIONS = {
     "sep": ",",
@@ -50,3 +52,18 @@ def load_delimited_files(
 def save_as_table(df: DataFrame, table: str) -> None:
     """Store ``df`` as a new catalog table; fails if the table exists."""
     df.write.mode("errorifexists").saveAsTable(table)
+
+
+def replace_table(df: DataFrame, table: str) -> None:
+    """Store ``df`` as the whole content of catalog table ``table``, which may be what ``df`` reads.
+
+    The rows are first written to a new folder, and then the table points to it. Readers
+    see the old or the new content, never a part, and a write that fails leaves the old one.
+    The old folder stays, as queries may still be reading it."""
+    spark = df.sparkSession
+    folder = fresh_dir(spark, "table-content")
+    df.write.parquet(folder)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    else:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}'")
