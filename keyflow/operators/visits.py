@@ -14,27 +14,37 @@ from pyspark.sql import functions as F
 from keyflow.session import written_once
 
 
+def stretches(rows: DataFrame, keys: Sequence[str], time: str, gap_s: int, totals: Mapping[str, Column]) -> DataFrame:
+    """Rows added up per ``keys`` and stretch of ``gap_s`` seconds: ``first`` and ``last`` time, and the ``totals``.
+
+    The rows of one stretch always share a session, so no session needs them one by one."""
+    number = F.floor(F.unix_micros(time) / (gap_s * 1_000_000))
+    sums = [total.alias(name) for name, total in totals.items()]
+    return rows.groupBy(*keys, number.alias("_stretch")).agg(F.min(time).alias("first"), F.max(time).alias("last"), *sums).drop("_stretch")
+
+
+def joined_stretches(pieces: DataFrame, keys: Sequence[str], gap_s: int, totals: Sequence[str]) -> DataFrame:
+    """Stretches (``first``, ``last`` and ``totals``) joined where at most ``gap_s`` seconds lie between them."""
+    in_order = Window.partitionBy(*keys).orderBy("first", "last")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    opened = pieces.withColumn("_opens", F.coalesce((pause > gap_s * 1_000_000).cast("int"), F.lit(1)))
+    numbered = opened.withColumn("_session", F.sum("_opens").over(in_order))
+    return numbered.groupBy(*keys, "_session").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), *[F.sum(name).alias(name) for name in totals]
+    ).drop("_session")
+
+
 def gap_sessions(
     rows: DataFrame, keys: Sequence[str], time: str, gap_s: int, totals: Mapping[str, Column]
 ) -> DataFrame:
     """Sessions per ``keys`` that end when more than ``gap_s`` seconds pass without a row.
 
     Returns ``keys``, ``session_start``, ``session_end`` and the ``totals``, which must be sums
-    or counts of rows. Rows of one stretch of ``gap_s`` seconds always share a session, so they
-    are added up before the shuffle; only these stretches are then put in order.
+    or counts of rows. Most rows are added up before the shuffle; a group puts only its
+    stretches of ``gap_s`` seconds in order, however many rows they have.
     """
-    micros = F.unix_micros(time)
-    stretch = F.floor(micros / (gap_s * 1_000_000))
-    pieces = rows.groupBy(*keys, stretch.alias("_stretch")).agg(
-        F.min(time).alias("_first"), F.max(time).alias("_last"), *[total.alias(name) for name, total in totals.items()]
-    )
-    in_order = Window.partitionBy(*keys).orderBy("_stretch")
-    pause = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(in_order))
-    opened = pieces.withColumn("_opens", F.coalesce((pause > gap_s * 1_000_000).cast("int"), F.lit(1)))
-    numbered = opened.withColumn("_session", F.sum("_opens").over(in_order))
-    return numbered.groupBy(*keys, "_session").agg(
-        F.min("_first").alias("session_start"), F.max("_last").alias("session_end"), *[F.sum(name).alias(name) for name in totals]
-    ).drop("_session")
+    joined = joined_stretches(stretches(rows, keys, time, gap_s, totals), keys, gap_s, list(totals))
+    return joined.withColumnsRenamed({"first": "session_start", "last": "session_end"})
 
 
 def running_sum(

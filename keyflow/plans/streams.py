@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.access import client_and_rest
+from keyflow.functions.text import tokens
 from keyflow.operators.joins import active_entries, bounded_broadcast
 from keyflow.plans.access_log import ACCESS_LINE_KEY_REST_SQL
 from keyflow.plans.words import WORD_COUNT_SQL
@@ -24,6 +25,8 @@ from keyflow.streaming.ledger import consume_with_ledger, consumed_positions, st
 from keyflow.streaming.operators import (
     batch_folder,
     current_counts,
+    current_expiring_totals,
+    expiring_totals,
     per_batch,
     read_batches,
     running_counts,
@@ -40,6 +43,8 @@ DEFAULT_GROUP = "ops:nightly-report"
 DEFAULT_SKIP = 1000
 # Files of a log export taken per micro-batch, so a large backlog drains in bounded batches.
 FILES_PER_BATCH = 256
+# Seconds after which an unused word is forgotten.
+IDLE_WORD_S = 12 * 3600
 # Columns that ``split_lines_batch`` writes.
 SPLIT_LINES = "topic string, partition int, offset bigint, ip string, info string, value string, outcome string"
 
@@ -71,6 +76,22 @@ SELECT to_timestamp((e - 6000000) / 1000000) AS window_start, to_timestamp(e / 1
 FROM w GROUP BY ALL
 """
 
+ACTIVE_WORDS_SQL = rf"""
+WITH t AS (
+  SELECT word, modified_at FROM (
+    SELECT unnest(regexp_split_to_array(line, '[ \t\n\r\f\v]+')) AS word, modified_at FROM text_lines
+  ) WHERE word <> ''
+), opened AS (
+  SELECT *, coalesce(modified_at - lag(modified_at) OVER w > INTERVAL {IDLE_WORD_S} SECOND, true)::INT AS opens
+  FROM t WINDOW w AS (PARTITION BY word ORDER BY modified_at)
+), numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY word ORDER BY modified_at RANGE UNBOUNDED PRECEDING) AS run FROM opened
+)
+SELECT word, count(*)::BIGINT AS count, min(modified_at) AS since, max(modified_at) AS last_seen
+FROM numbered GROUP BY word, run
+HAVING max(modified_at) >= (SELECT max(modified_at) FROM text_lines) - INTERVAL {IDLE_WORD_S} SECOND
+"""
+
 STREAM_RUNNING_WORD_COUNT_SQL = WORD_COUNT_SQL
 
 CONSUME_LOG_WITH_LEDGER_SQL = f"""
@@ -208,6 +229,18 @@ def stream_running_word_count(spark: SparkSession, base_dir: str, mode: str = "c
     return current_counts(spark, f"{out}/totals", ["word"], mode=mode)
 
 
+def active_words(lines: DataFrame, idle_s: int = IDLE_WORD_S) -> DataFrame:
+    """Totals of the words in use at the end of a stream of lines (``line``, ``modified_at``).
+
+    A word unused for more than ``idle_s`` seconds is forgotten and starts again on return."""
+    out = fresh_dir(lines.sparkSession, "active-words")
+    # A line without words still tells the time.
+    words = lines.select(F.explode_outer(tokens(F.col("line"))).alias("key"), F.col("modified_at").alias("time"))
+    expiring_totals(words, idle_s, f"{out}/totals", f"{out}/checkpoint")
+    totals = current_expiring_totals(lines.sparkSession, f"{out}/totals")
+    return totals.select(F.col("key").alias("word"), "count", F.col("first").alias("since"), F.col("last").alias("last_seen"))
+
+
 def stream_batch_record_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch id, time and record count of every non-empty batch of the log stream."""
     out = fresh_dir(spark, "batch-counts")

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from keyflow.functions.text import raw_split
+from keyflow.operators.visits import joined_stretches, stretches
 
 BATCH_COLUMN = "batch_id"
 
@@ -155,8 +156,8 @@ def running_totals_with_state(
     The user-defined state is one running total per key, as a keyed update function
     keeps it; each batch emits the keys it changed with their new total. Only the key
     and value columns reach Python, one Arrow batch at a time. Read totals with
-    ``current_state_totals``. Expiring idle keys needs a processing-time timeout and so
-    a continuously running query; jobs here drain their input and stop, so none is set.
+    ``current_state_totals``. Keys stay for good; see ``expiring_totals`` for totals that
+    are forgotten after an idle time.
     """
     import pandas as pd
     from pyspark.sql.streaming.state import GroupStateTimeout
@@ -185,6 +186,38 @@ def current_state_totals(spark: SparkSession, out: str) -> DataFrame:
     return written.groupBy("key").agg(F.max("total").alias("total"))
 
 
+EXPIRING_TOTALS = "key string, first timestamp, last timestamp, count bigint"
+
+
+def expiring_totals(stream: DataFrame, idle_s: int, out: str, checkpoint: str) -> StreamingQuery:
+    """Running counts per ``key`` that are forgotten once more than ``idle_s`` seconds pass without it.
+
+    ``stream`` has ``key`` and ``time``, which must not fall from batch to batch; rows without a
+    key only move the time on. A key that returns starts again from zero. Every batch joins its
+    counts to the totals that the last one left, and writes those not forgotten into a folder
+    of its own: idle keys leave with the next batch, also if they never return, and a replayed
+    batch starts from the same totals. Read them with ``current_expiring_totals``."""
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        now = batch.agg(F.max("time")).first()[0]
+        counted = stretches(batch.where("key is not null"), ["key"], "time", idle_s, {"count": F.count(F.lit(1))})
+        known = counted.unionByName(current_expiring_totals(batch.sparkSession, out, before=batch_id))
+        alive = F.unix_micros(F.lit(now)) - F.unix_micros("last") <= idle_s * 1_000_000
+        # Of a key's runs only the last can be alive.
+        write_batch(joined_stretches(known, ["key"], idle_s, ["count"]).where(alive), out, batch_id)
+
+    return per_batch(stream.select("key", "time"), each, checkpoint)
+
+
+def current_expiring_totals(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """The totals left by the last batch of ``expiring_totals``, or by the last one ``before`` a batch:
+    ``key``, ``first`` and ``last`` time since it last started, and ``count``."""
+    done = [batch for batch in batch_ids(spark, out) if before is None or batch < before]
+    if not done:
+        return spark.createDataFrame([], EXPIRING_TOTALS)
+    return spark.read.schema(EXPIRING_TOTALS).parquet(batch_folder(out, done[-1]))
+
+
 def sliding_window(ts: Column, length_s: int, slide_s: int) -> Column:
     """Windows ``length_s`` long every ``slide_s``, ending on multiples of the slide since the epoch.
 
