@@ -1,20 +1,28 @@
 """BPE encoding and decoding through a table of distinct words.
 
-Text repeats its words, and a word always has the same token ids. So words are split and
-counted first, the frequent ones are encoded once into a table, and encoding a text is a
-lookup of its words, joined back in order. Decoding joins ids with their pieces.
+Text repeats its words, and a word always has the same token ids. So texts are split into
+words once, in slices that each number their own distinct words; the distinct words of all
+slices form one table, in which each is encoded once. Its ids are joined back to the numbers
+of every slice, and the texts of the slice are put together from them, in order. Decoding
+looks up the piece of every id.
+
+Nothing is held whole: a task has one slice of texts and its words in memory, and the table of
+distinct words may be of any size.
 """
 
 from __future__ import annotations
 
 import os
 import unicodedata
-from collections import Counter
+import zlib
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,7 +33,7 @@ from keyflow.session import read_table
 # The tokenizer's word pattern and its special tokens, which are cut out before words are.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 SPECIAL = r"<\|startoftext\|>|<\|endoftext\|>"
-KEPT_WORDS = 1 << 18  # words outside the table whose ids a task remembers
+GROUP_BYTES = 1 << 19  # text whose word numbers are packed together
 
 
 def normalized(text: str) -> str:
@@ -55,114 +63,179 @@ def blocks(text: str | None) -> list[str]:
     return regex.findall(r"\S+", text) if any(mark in text for mark in "\x1c\x1d\x1e\x1f") else text.split()
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows with a few megabytes of text at a time, as lists of words take much more memory than text."""
-    for batch in batches:
-        for rows, _, _ in text_slices(batch, max_bytes=1 << 21):
-            yield rows
+def gathered(values: np.ndarray, bounds: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches of ``values`` between ``bounds`` that ``index`` names, end to end, and their lengths."""
+    lengths = np.diff(bounds)[index]
+    ends = np.cumsum(lengths)
+    total = int(ends[-1]) if len(ends) else 0
+    return values[np.repeat(bounds[index] - ends + lengths, lengths) + np.arange(total)], lengths
 
 
-def frequent_words(docs: DataFrame, table_words: int) -> DataFrame:
-    """The most frequent words of all texts (``word``, ``times``), at most ``table_words``.
+def _bounds(lengths: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
-    Words with about equal counts are all taken or all left out, so no task sorts or sends
-    more than the result."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _numbering() -> defaultdict[str, int]:
+    """Numbers its keys from 0 in the order in which they are first looked up."""
+    numbers: defaultdict[str, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    return numbers
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Small numbers in little space: their bytes by place, as the higher ones are mostly zero."""
+    return zlib.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
+SLICES = "slice bigint, doc_ids array<bigint>, sizes array<bigint>, packed binary, words array<string>"
+
+
+def sliced_words(docs: DataFrame, slice_bytes: int) -> DataFrame:
+    """Texts as numbers of words: rows with ``doc_ids``, their ``sizes`` in words and the
+    ``packed`` numbers, and one row per slice with the distinct ``words`` that are meant."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word, special = regex.compile(WORD), regex.compile(SPECIAL)
-        for rows in _slices(batches):
-            seen: Counter[str] = Counter()
-            for text in rows.column(0):
-                seen.update(blocks(text.as_py()))
-            times: Counter[str] = Counter()
-            for block, number in seen.items():
-                for one in split_words(block, word, special):
-                    times[one] += number
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(times), pa.string()), pa.array(list(times.values()), pa.int64())], ["word", "times"]
-            )
-
-    words = docs.select("text").mapInArrow(count, "word string, times bigint")
-    counted = stored(words.groupBy("word").agg(F.sum("times").alias("times")), "word-counts")
-    level = F.floor(F.log2("times") * 16)
-    levels = counted.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect()
-    lowest, total = None, 0
-    for row in levels:
-        total += row.words
-        if total > table_words:
-            break
-        lowest = row.level
-    return counted.where(level >= lowest if lowest is not None else F.lit(False))
-
-
-def _encode(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    """Ids of single words, as little-endian 32-bit integers."""
-    found = []
-    for at in range(0, len(words), 4096):
-        encoded = tokenizer.encode_batch(words[at : at + 4096], add_special_tokens=False)
-        found += [np.array(one.ids, "<u4").tobytes() for one in encoded]
-    return found
-
-
-def encode_texts(docs: DataFrame, tokenizer_json: str, table_words: int = 1 << 17) -> DataFrame:
-    """Token ids of every whole text of ``docs`` (``doc_id``, ``text``), as ``doc_id`` and
-    ``ids`` (binary, little-endian unsigned 32-bit integers).
+        types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.string())]
+        names = ["slice", "doc_ids", "sizes", "packed", "words"]
+        number = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            for rows, _, bytes_at in text_slices(batch, max_bytes=slice_bytes):
+                number += 1
+                blocks_of, words = _numbering(), _numbering()
+                texts = [np.fromiter(map(blocks_of.__getitem__, blocks(text.as_py())), np.int64) for text in rows.column(1)]
+                parts = [list(map(words.__getitem__, split_words(block, word, special))) for block in blocks_of]
+                word_of = np.fromiter(chain.from_iterable(parts), np.int64)
+                block_bounds = _bounds(np.fromiter(map(len, parts), np.int64, len(parts)))
+                used, lengths = gathered(word_of, block_bounds, np.concatenate(texts))
+                # Frequent words get small numbers.
+                order = np.argsort(-np.bincount(used, minlength=len(words)), kind="stable")
+                rank = np.empty_like(order)
+                rank[order] = np.arange(len(order))
+                used = rank[used]
+                text_bounds = _bounds(lengths)[_bounds([len(text) for text in texts])]
+                cuts = np.unique(np.searchsorted(bytes_at, np.arange(0, bytes_at[-1] + 1, GROUP_BYTES)).tolist() + [0, rows.num_rows])
+                ids = rows.column(0).to_pylist()
+                out = [
+                    (number, ids[low:high], np.diff(text_bounds[low : high + 1]).tolist(), _packed(used[text_bounds[low] : text_bounds[high]]), None)
+                    for low, high in zip(cuts[:-1], cuts[1:], strict=True)
+                ]
+                named = list(words)
+                out.append((number, None, None, None, [named[at] for at in order]))
+                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*out, strict=True), types, strict=True)], names)
+
+    return docs.select("doc_id", "text").mapInArrow(split, SLICES)
+
+
+def encoded_words(words: DataFrame, tokenizer_json: str) -> DataFrame:
+    """The distinct ``word`` of ``words``, each encoded once: ``ids`` are little-endian unsigned 32-bit integers."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        for batch in batches:
+            for at in range(0, batch.num_rows, 4096):
+                part = batch.column(0).slice(at, 4096)
+                encoded = tokenizer.encode_batch(part.to_pylist(), add_special_tokens=False)
+                ids = pa.array([np.array(one.ids, "<u4").tobytes() for one in encoded], pa.binary())
+                yield pa.RecordBatch.from_arrays([part, ids], ["word", "ids"])
+
+    return words.select("word").distinct().mapInArrow(encode, "word string, ids binary")
 
+
+def vocabulary(tokenizer_json: str) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces of all ids in UTF-8, each followed by a blank, and their bounds."""
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    pieces = [f"{tokenizer.id_to_token(number) or ''} ".encode() for number in range(tokenizer.get_vocab_size())]
+    return np.frombuffer(b"".join(pieces), np.uint8), _bounds([len(piece) for piece in pieces])
+
+
+def _binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and lengths of a binary column."""
+    _, offsets, data = column.buffers()
+    at = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+    return np.frombuffer(data, np.uint8)[at[0] : at[-1]] if at[-1] else np.zeros(0, np.uint8), np.diff(at)
+
+
+def _column(data: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa.Array:
+    offsets = pa.py_buffer(_bounds(lengths).astype(np.int32).tobytes())
+    return pa.Array.from_buffers(kind, len(lengths), [None, offsets, pa.py_buffer(data.tobytes())])
+
+
+def _texts_of(ids: np.ndarray, sizes: np.ndarray, pieces: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The text of each run of ``sizes`` ids: their pieces with a blank between them."""
+    data, lengths = gathered(pieces, bounds, ids)
+    text_bounds = _bounds(lengths)[_bounds(sizes)]
+    full = np.diff(text_bounds)
+    data = np.delete(data, text_bounds[1:][full > 0] - 1)  # the blank after the last piece
+    return _column(data, full - (full > 0), pa.string())
+
+
+def encode_texts(docs: DataFrame, tokenizer_json: str, slice_bytes: int = 1 << 23) -> DataFrame:
+    """Token ids of every whole text of ``docs`` (``doc_id``, ``text``) and what they decode to.
+
+    Returns ``doc_id``, ``ids`` (binary, little-endian unsigned 32-bit integers) and ``text``.
     ``tokenizer_json`` is the text of a tokenizer file whose words end in a marker and are
-    split by ``WORD``. The word table holds at most ``table_words`` words, so its size is
-    bounded however large the corpus is; a word outside it is encoded where it occurs, and
-    each task remembers what it has encoded. Null and empty texts have no ids. Repeated rows give repeated results and
+    split by ``WORD``. Texts are numbered in slices of about ``slice_bytes``; a longer text
+    is a slice of its own. Null and empty texts have no ids and decode to an empty text.
+    Repeated rows give repeated results, null ids stay, an empty table has no rows and
     further columns are ignored.
     """
-    spark = docs.sparkSession
-    words = [row.word for row in frequent_words(docs, table_words).select("word").collect()]
-    tokenizer = _plain(tokenizer_json)
-    shared = spark.sparkContext.broadcast((tokenizer_json, dict(zip(words, _encode(tokenizer, words), strict=True))))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word, special = regex.compile(WORD), regex.compile(SPECIAL)
-        source, table = shared.value
-        own = _plain(source)
-        rare: dict[str, bytes] = {}
-        for rows in _slices(batches):
-            split = [blocks(text.as_py()) for text in rows.column(1)]
-            words_of = {block: split_words(block, word, special) for block in set().union(*split)}
-            if len(rare) > KEPT_WORDS:
-                rare.clear()
-            missing = list({one for words in words_of.values() for one in words if one not in table} - rare.keys())
-            rare.update(zip(missing, _encode(own, missing), strict=True))
-            ids_of = {
-                block: b"".join([table[one] if one in table else rare[one] for one in words])
-                for block, words in words_of.items()
-            }
-            del words_of
-            ids = [b"".join(map(ids_of.__getitem__, text)) for text in split]
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids binary")
-
-
-def _plain(tokenizer_json: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+    slices = stored(sliced_words(docs, slice_bytes), "sliced-words")
+    named = slices.where("words is not null").select("slice", F.posexplode("words").alias("at", "word"))
+    table = stored(encoded_words(named, tokenizer_json), "encoded-words")
+    none = [F.lit(None).cast(kind).alias(name) for name, kind in (("doc_ids", "array<bigint>"), ("sizes", "array<bigint>"), ("packed", "binary"))]
+    numbers = named.join(table, "word").select("slice", "at", "ids", *none)
+    texts = slices.where("words is null").select("slice", F.lit(None).cast("int").alias("at"), F.lit(None).cast("binary").alias("ids"), "doc_ids", "sizes", "packed")
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary(tokenizer_json))
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, parts, ids, bounds = None, [], None, None
+        for batch in batches:
+            slice_of, is_text = batch.column(0).to_numpy(), batch.column(1).is_null().to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((np.diff(slice_of) != 0) | (np.diff(is_text.astype(int)) != 0)) + 1
+            for low, high in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
+                if slice_of[low] != own:
+                    own, parts, ids = slice_of[low], [], None
+                if not is_text[low]:
+                    parts.append(_binary(batch.column(2).slice(low, high - low)))
+                    continue
+                if ids is None:
+                    data = np.concatenate([data for data, _ in parts]) if parts else np.zeros(0, np.uint8)
+                    ids = np.ascontiguousarray(data).view("<u4")
+                    bounds = _bounds(np.concatenate([size for _, size in parts]) // 4) if parts else np.zeros(1, np.int64)
+                for row in range(low, high):
+                    doc_ids, sizes = batch.column(3)[row].values, batch.column(4)[row].values.to_numpy()
+                    found, lengths = gathered(ids, bounds, _unpacked(batch.column(5)[row].as_py()))
+                    per_text = np.diff(_bounds(lengths)[_bounds(sizes)])
+                    yield pa.RecordBatch.from_arrays(
+                        [doc_ids, _column(found.view(np.uint8), per_text * 4, pa.binary()), _texts_of(found, per_text, *shared.value)],
+                        ["doc_id", "ids", "text"],
+                    )
+
+    # The words of a slice come first, in the order of their numbers, and then its texts.
+    together = numbers.unionByName(texts).repartition("slice").sortWithinPartitions("slice", F.col("at").asc_nulls_last())
+    return together.select("slice", "at", "ids", "doc_ids", "sizes", "packed").mapInArrow(build, "doc_id bigint, ids binary, text string")
 
 
 def decode_ids(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     """Text of the ``ids`` of ``encoded`` (``doc_id``, ``ids``), as ``doc_id``, ``ids`` and
     ``text``: the pieces of the ids with a blank between them. No ids give an empty text."""
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    pieces = [tokenizer.id_to_token(number) or "" for number in range(tokenizer.get_vocab_size())]
-    shared = encoded.sparkSession.sparkContext.broadcast(pieces)
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary(tokenizer_json))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = np.array(shared.value, object)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 rows = batch.slice(at, 512)
-                texts = [" ".join(piece[np.frombuffer(ids.as_py() or b"", "<u4")]) for ids in rows.column(1)]
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+                data, lengths = _binary(rows.column(1).fill_null(b""))
+                texts = _texts_of(np.ascontiguousarray(data).view("<u4"), lengths // 4, *shared.value)
+                yield pa.RecordBatch.from_arrays([*rows.columns, texts], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids binary, text string")
 
@@ -176,8 +249,7 @@ def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
 
 def token_digests(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_tokens`` and SHA-256 digests of its ids and of the decoded text."""
-    decoded = decode_ids(encode_texts(docs, tokenizer_json), tokenizer_json)
-    return decoded.select(
+    return encode_texts(docs, tokenizer_json).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

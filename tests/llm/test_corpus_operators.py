@@ -95,12 +95,13 @@ def test_license_phrases_and_notices(spark):
 def test_tokens_equal_those_of_the_tokenizer(spark, tokenizer_json):
     texts = [prose(1), "I'll don't 'SAYS", "a<|endoftext|>b", "ΣΑΣ é", "\x00\x1f\u0085 a　c", None, "", "x" * 3000, "🙂🙂 ١٢ x²"]
     own = Tokenizer.from_str(tokenizer_json)
-    for words in (4, 1 << 17):
-        encoded = bpe.encode_texts(documents(spark, texts), tokenizer_json, table_words=words)
+    for size in (40, 1 << 23):
+        encoded = bpe.encode_texts(documents(spark, texts), tokenizer_json, slice_bytes=size)
         for row in bpe.decode_ids(encoded, tokenizer_json).collect():
             ids = own.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
             assert np.frombuffer(row.ids, "<u4").tolist() == ids
             assert row.text == own.decode(ids, skip_special_tokens=False)
+        assert encoded.exceptAll(bpe.decode_ids(encoded, tokenizer_json)).count() == 0
 
 
 def test_personal_data_spans_and_replacement(spark):
