@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.bpe import decode_ids, encode_texts, read_tokenizer
+from keyflow.llm.bpe import encode_texts, read_tokenizer
 from keyflow.llm.decontamination import without_leaks
 from keyflow.llm.pii import sanitise
 from keyflow.llm.quality import good_texts, known_faults
@@ -40,9 +40,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 def to_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every text, their number, and the text that they decode to."""
-    tokenizer = read_tokenizer(spark)
-    decoded = decode_ids(encode_texts(docs, tokenizer), tokenizer)
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "text")
+    encoded = encode_texts(docs, read_tokenizer(spark))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "text")
 
 
 STAGES = [
