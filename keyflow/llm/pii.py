@@ -149,15 +149,22 @@ def find_personal_data(docs: DataFrame, **options) -> DataFrame:
     Returns ``docs`` with ``base``, the spans of the patterns by kind and start, and
     ``spans``, the same with those of disclosing terms behind them (see
     ``disclosing_terms`` for the thresholds). A term inside a base span is not listed again.
+    Columns of ``docs`` with these two names give way; any others stay as they are.
     Null and empty texts have no spans; repeated rows get equal results.
     """
-    terms = disclosing_terms(docs, **options).select(
+    found = _found(docs, **options)
+    kept = [F.col(f"row.`{name}`") for name in docs.columns if name not in ("base", "spans")]
+    return found.select(*kept, "base", "spans")
+
+
+def _found(docs: DataFrame, **options) -> DataFrame:
+    """``row`` (all columns of ``docs`` as they are), ``text``, ``base`` and ``spans``."""
+    terms = disclosing_terms(docs.select("doc_id", "text"), **options).select(
         F.col("doc_id").alias("term_id"), F.col("text_key").alias("term_key"), "terms"
     )
-    marked = docs.withColumn("_key", F.xxhash64("text"))
-    same = F.col("_key").eqNullSafe(F.col("term_key")) & marked["doc_id"].eqNullSafe(terms["term_id"])
-    marked = marked.join(terms, same, "left").drop("_key", "term_id", "term_key")
-    return _with_spans(marked)
+    slim = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("text").alias("key"))
+    same = F.col("key").eqNullSafe(F.col("term_key")) & F.col("doc_id").eqNullSafe(F.col("term_id"))
+    return _with_spans(slim.join(terms, same, "left").select("row", "text", "terms"))
 
 
 def _with_spans(marked: DataFrame) -> DataFrame:
@@ -177,7 +184,7 @@ def sanitise(docs: DataFrame, **options) -> DataFrame:
 
     Where spans overlap, the one that begins first stands for all. Columns other than
     ``text`` (and ``n_chars``, the length of the text, if there is one) are unchanged."""
-    found = find_personal_data(docs, **options)
+    found = _found(docs, **options)
     ordered = F.array_sort("spans", lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"]))
     first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
@@ -194,9 +201,10 @@ def sanitise(docs: DataFrame, **options) -> DataFrame:
 
     text = F.when(F.size("spans") > 0, F.aggregate(ordered, first, replace, finish)).otherwise(F.col("text"))
     clean = computed_once(found.withColumn("text", text), ["text"])
-    if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(*docs.columns)
+    fresh = {"text": F.col("text"), "n_chars": F.length("text")}
+    return clean.select(
+        *[fresh[name].cast(docs.schema[name].dataType).alias(name) if name in fresh else F.col(f"row.`{name}`") for name in docs.columns]
+    )
 
 
 def span_report(found: DataFrame) -> DataFrame:

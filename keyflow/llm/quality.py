@@ -107,49 +107,95 @@ def examine(data: np.ndarray, bounds: np.ndarray) -> tuple[dict[str, np.ndarray]
 
 
 def pattern_likelihoods(
-    counts: dict[int, int], labellers: int, rounds: int = 100, false_alarms: float = 0.0001
+    counts: dict[int, int], labellers: int, rounds: int = 100, trust: float = 0.9, usual_share: float = 0.1
 ) -> dict[int, float]:
     """How likely each vote pattern means a bad text, by expectation-maximisation.
 
-    Labellers are taken as independent given the class; each has its own chances to vote
-    good, bad or nothing for either class. At most ``false_alarms`` of its votes on good
-    texts are accusations, as faults come in kinds of which most labellers see only one. How they vote on bad texts is
-    learned from texts that someone accuses, else labellers that never overlap would let the
-    bad class take in everything."""
+    Texts are good or have one of several kinds of fault, at first one kind per labeller, as
+    most labellers see a single kind. Given the class, labellers are taken as independent;
+    each has its own chances to vote good, bad or nothing for every class, so both of its error
+    rates are estimated. A kind is learned from the texts that its own labeller accuses.
+
+    The last labeller is the people who annotated some texts. They are believed where they
+    voted, and what these texts say about a labeller's chances has the share ``trust``.
+    Without people, a labeller that nobody confirms could as well be right as careless: it is
+    believed as long as it accuses fewer than about ``usual_share`` of the texts."""
     patterns = np.array(sorted(counts), np.int64)
     weight = np.array([counts[pattern] for pattern in patterns.tolist()], float)
     votes = (patterns[:, None] // 3 ** np.arange(labellers)) % 3
-    accused = (votes == BAD).any(axis=1)
-    bad = np.where(accused, 0.9, 0.01)
+    people, votes = votes[:, -1], votes[:, :-1]
+    seen, every = people != SILENT, np.arange(labellers - 1)
+    anchored = {GOOD, BAD} <= set(people.tolist())
+    parts = [(seen, trust), (~seen, 1 - trust)] if anchored else [(~seen | seen, 1.0)]
+    # Without people, labellers are expected to be careful, as if they had cleared all texts once more.
+    careful = np.array([0.0 if anchored else weight.sum(), 0, 0])
+    busy = np.array([weight[column == BAD].sum() / max(weight.sum(), 1) for column in votes.T])
+    credit = np.ones(len(every)) if anchored else 1 / (1 + (busy / usual_share) ** 4)
+    kinds = np.where(votes == BAD, credit, 0.01 / len(every))
+    belief = np.column_stack([np.maximum(1 - kinds.sum(axis=1), 0.01), kinds])
+
+    def settled(belief: np.ndarray) -> np.ndarray:
+        belief = belief / belief.sum(axis=1, keepdims=True)
+        bad = np.where(seen, np.where(people == BAD, 0.99, 0.01), 1 - belief[:, 0])
+        shares = belief[:, 1:] / np.maximum(belief[:, 1:].sum(axis=1, keepdims=True), 1e-300)
+        return np.column_stack([1 - bad, bad[:, None] * shares])
+
+    belief = settled(belief)
     for _ in range(rounds):
         scores = []
-        for belief in (1 - bad, bad * accused):
-            total = weight * belief
-            table = np.array([[total[votes[:, at] == vote].sum() for vote in range(3)] for at in range(labellers)])
-            table = (table + 0.5) / (table + 0.5).sum(axis=1, keepdims=True)
-            if not scores:
-                table[:, BAD] = np.minimum(table[:, BAD], false_alarms)
-            scores.append(np.log(total.sum() + 1) + np.log(table[np.arange(labellers), votes]).sum(axis=1))
-        bad = 1 / (1 + np.exp(np.clip(scores[0] - scores[1], -50, 50)))
-    return dict(zip(patterns.tolist(), bad.tolist(), strict=True))
-
-
-def fit_linear(features: np.ndarray, owner: np.ndarray, labels: np.ndarray, rounds: int = 500) -> tuple[np.ndarray, float]:
+        for number, column in enumerate(belief.T):
+            column = column if number == 0 else column * (votes[:, number - 1] == BAD)
+            chances = np.zeros((len(every), 3))
+            for part, share in parts:
+                total = weight * part * column
+                table = np.array([[total[votes[:, at] == vote].sum() for vote in range(3)] for at in every]) + 0.5
+                table += careful if number == 0 else 0
+                chances += share * table / table.sum(axis=1, keepdims=True)
+            scores.append(np.log((weight * column).sum() + 1e-3) + np.log(chances[every, votes]).sum(axis=1))
+        scores = np.column_stack(scores) + np.log([1, *credit])
+        belief = settled(np.exp(scores - scores.max(axis=1, keepdims=True)))
+    return dict(zip(patterns.tolist(), (1 - belief[:, 0]).tolist(), strict=True))
+
+
+def telling_features(described: DataFrame, likely: dict[str, dict[int, float]]) -> dict[str, np.ndarray]:
+    """Per labeller group, the buckets that are clearly more frequent in bad texts.
+
+    ``described`` has the vote pattern of each group and the ``features`` of every text."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(batch.num_columns - 1)
+            found, column = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+            owner = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+            bad = [
+                np.bincount(column, _likelihoods(batch.column(at), likely[group])[owner], len(found)) for at, group in enumerate(likely)
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.bincount(column, minlength=len(found))), *map(pa.array, bad)], ["bucket", "times", *likely])
+
+    schema = "bucket int, times bigint, " + ", ".join(f"{group} double" for group in likely)
+    counts = described.select(*likely, "features").mapInArrow(count, schema).groupBy("bucket").agg(*[F.sum(name).alias(name) for name in ("times", *likely)])
+    patterns = described.groupBy(*likely).agg(F.count("*").alias("texts")).collect()
+    texts = max(sum(row.texts for row in patterns), 1)
+    telling = {}
+    for group in likely:
+        mean = min(max(sum(row.texts * likely[group][row[group]] for row in patterns) / texts, 1e-6), 1 - 1e-6)
+        excess = (F.col(group) - F.col("times") * mean) / F.sqrt(F.col("times") * mean * (1 - mean))
+        telling[group] = (excess > 5) & (F.col(group) > 0.5 * F.col("times")) & (F.col("times") >= 4)
+    kept = counts.select("bucket", *[telling[group].alias(group) for group in likely]).where(" or ".join(likely)).toArrow()
+    bucket = kept.column("bucket").to_numpy()
+    return {group: np.sort(bucket[kept.column(group).to_numpy()]) for group in likely}
+
+
+def _likelihoods(patterns: pa.Array | pa.ChunkedArray, likely: dict[int, float]) -> np.ndarray:
+    return np.array([likely[pattern] for pattern in patterns.to_pylist()], float)
+
+
+def fit_linear(features: np.ndarray, owner: np.ndarray, labels: np.ndarray, rounds: int = 500) -> tuple[np.ndarray, np.ndarray, float]:
     """Logistic regression on binary features, given as (feature, text) pairs; labels may be
-    likelihoods. Returns the weights of all buckets and the bias.
-
-    Only features that are clearly more frequent in bad texts take part, and their weights
-    are never negative: harmless words cannot outvote a fault, however long the text is."""
-    times, bad = np.zeros(1 << LOG_BUCKETS), np.zeros(1 << LOG_BUCKETS)
-    for at in range(0, len(features), 1 << 20):
-        part = slice(at, at + (1 << 20))
-        times += np.bincount(features[part], minlength=len(times))
-        bad += np.bincount(features[part], labels[owner[part]], len(bad))
-    mean = np.clip(labels.mean(), 1e-6, 1 - 1e-6) if len(labels) else 0.5
-    excess = (bad - times * mean) / np.sqrt(np.maximum(times, 1) * mean * (1 - mean))
-    keep = ((excess > 5) & (bad > 0.5 * times) & (times >= 4))[features]
-    used, column = np.unique(features[keep], return_inverse=True)
-    owner = owner[keep]
+    likelihoods. Returns the features, their weights and the bias.
+
+    Weights are never negative: harmless words cannot outvote a fault, however long the text is."""
+    used, column = np.unique(features, return_inverse=True)
     weight, bias = np.zeros(len(used)), -2.0
     speed, bias_speed = np.full(len(used), 1e-8), 1e-8
     for _ in range(rounds):
@@ -160,21 +206,20 @@ def fit_linear(features: np.ndarray, owner: np.ndarray, labels: np.ndarray, roun
         bias_speed += error.sum() ** 2
         weight = np.maximum(weight - 0.5 * slope / np.sqrt(speed), 0)
         bias -= 0.5 * error.sum() / np.sqrt(bias_speed)
-    table = np.zeros(1 << LOG_BUCKETS, np.float32)
-    table[used] = weight
-    return table, float(bias)
+    return used, weight.astype(np.float32), float(bias)
 
 
 def fit_scorers(
     docs: DataFrame, annotations: DataFrame | None = None, train_rows: int = 20_000
-) -> dict[str, tuple[np.ndarray, float]]:
+) -> dict[str, tuple[np.ndarray, np.ndarray, float]]:
     """One linear scorer per labeller group, for ``docs`` (``doc_id``, ``text``).
 
     People who annotated some of the texts are one more labeller of each group:
     ``annotations`` has ``doc_id``, ``junk`` and ``abuse`` (true, false or null for no
     opinion). Vote patterns are counted over all texts. The scorers are fitted on at most
     ``train_rows`` texts, annotated ones first and otherwise in an order given by a hash of
-    the id (of the text where there is none), so what the driver gathers is bounded."""
+    the id (of the text where there is none). Their features are counted in Spark, and the
+    driver gathers only those that tell bad texts from good ones."""
     spark, groups = docs.sparkSession, list(LABELLERS)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,18 +266,33 @@ def fit_scorers(
     same = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.xxhash64("text") == F.col("own_key"))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), same)
     schema = ", ".join(f"{group} bigint" for group in groups) + ", features array<int>"
-    sample = texts.select("text", *groups).mapInArrow(describe, schema).toArrow()
+    described = stored(texts.select("text", *groups).mapInArrow(describe, schema), "described-texts")
+    likely = {}
+    for group in groups:
+        counts: Counter[int] = Counter()
+        for row in counted:
+            counts[row[group]] += row.texts
+        likely[group] = pattern_likelihoods(counts, len(LABELLERS[group]) + 1)
+    telling = telling_features(described, likely)
+    wanted = [int(bucket) for bucket in np.unique(np.concatenate(list(telling.values())))]
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(len(groups))
+            values = lists.flatten().to_numpy()
+            keep = np.isin(values, wanted)
+            starts = np.concatenate([[0], np.cumsum(keep)])[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+            kept = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(values[keep]))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], kept], [*groups, "features"])
+
+    sample = described.select(*groups, "features").mapInArrow(narrow, schema).toArrow()
     lists = sample.column("features").combine_chunks()
     features = lists.flatten().to_numpy()
     owner = np.repeat(np.arange(len(lists), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
     scorers = {}
     for group in groups:
-        counts: Counter[int] = Counter()
-        for row in counted:
-            counts[row[group]] += row.texts
-        likely = pattern_likelihoods(counts, len(LABELLERS[group]) + 1)
-        labels = np.array([likely[pattern] for pattern in sample.column(group).to_pylist()], float)
-        scorers[group] = fit_linear(features, owner, labels)
+        own = np.isin(features, telling[group])
+        scorers[group] = fit_linear(features[own], owner[own], _likelihoods(sample.column(group), likely[group]))
     return scorers
 
 
@@ -254,12 +314,15 @@ def _judged(docs: DataFrame, annotations: DataFrame | None, train_rows: int = 20
     shared = docs.sparkSession.sparkContext.broadcast(fit_scorers(docs, annotations, train_rows))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = {group: np.zeros(1 << LOG_BUCKETS, np.float32) for group in LABELLERS}
+        for group, (buckets, weights, _) in shared.value.items():
+            tables[group][buckets] = weights
         for batch in batches:
             for rows, data, bounds in text_slices(batch):
                 _, features, starts = examine(data, bounds)
                 faults = []
                 for group in LABELLERS:
-                    table, bias = shared.value[group]
+                    table, bias = tables[group], shared.value[group][2]
                     total = np.diff(np.concatenate([[0.0], np.cumsum(table[features], dtype=float)])[starts]) + bias
                     likely = 1 / (1 + np.exp(-np.clip(total, -50, 50)))
                     faults.append(np.where(np.diff(bounds) > 0, likely, 0.0))

@@ -114,6 +114,29 @@ def test_personal_data_spans_and_replacement(spark):
     assert clean[2] == "[card], 4111111111111112" and clean[4] is None and clean[0] == "[email][email]."
 
 
+def test_clashing_columns_stay_when_texts_are_cleaned(spark):
+    count = 400
+    text = " ".join(f"é{at}@b.c" for at in range(count)) + " end"
+    docs = spark.createDataFrame([(1, text, "x", 2, "y", len(text))], "doc_id long, text string, base string, terms int, row string, n_chars long")
+    row = pii.sanitise(docs).first()
+    assert row.text == " ".join(["é[email]"] * count) + " end"
+    assert (row.doc_id, row.base, row.terms, row.row, row.n_chars) == (1, "x", 2, "y", len(row.text))
+
+
+def test_a_careless_labeller_is_found_out():
+    draw = np.random.default_rng(0)
+    bad = draw.random(50_000) < 0.05
+    careful = [np.where(draw.random(len(bad)) < np.where(bad, 0.85, 0.01), quality.BAD, quality.GOOD) for _ in range(4)]
+    careless = np.where(draw.random(len(bad)) < 0.2, quality.BAD, quality.GOOD)
+    people = np.where(draw.random(len(bad)) < 0.1, np.where(bad, quality.BAD, quality.GOOD), quality.SILENT)
+    for annotated, least in ((people, 0.99), (np.full(len(bad), quality.SILENT), 0.95)):
+        patterns = sum(votes * 3**at for at, votes in enumerate([*careful, careless, annotated]))
+        kinds, place, counts = np.unique(patterns, return_inverse=True, return_counts=True)
+        likely = quality.pattern_likelihoods(dict(zip(kinds.tolist(), counts.tolist())), 6)
+        found = np.array([likely[kind] for kind in kinds.tolist()])[place] > 0.5
+        assert (found == bad).mean() > least
+
+
 def test_terms_that_give_an_entity_away(spark):
     telling = [f"{prose(seed, 30)} Zorblatt writes from z@example.org {prose(seed + 99, 30)}" for seed in range(12)]
     texts = telling + [prose(seed, 60) for seed in range(200, 900)] + ["zorblatt was here"]
