@@ -146,7 +146,9 @@ def encoded_words(words: DataFrame, tokenizer_json: str) -> DataFrame:
                 ids = pa.array([np.array(one.ids, "<u4").tobytes() for one in encoded], pa.binary())
                 yield pa.RecordBatch.from_arrays([part, ids], ["word", "ids"])
 
-    return words.select("word").distinct().mapInArrow(encode, "word string, ids binary")
+    # Words are few bytes but long work, so they are dealt to all tasks whatever their size.
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return words.select("word").distinct().repartition(tasks, "word").mapInArrow(encode, "word string, ids binary")
 
 
 def vocabulary(tokenizer_json: str) -> tuple[np.ndarray, np.ndarray]:
@@ -220,7 +222,8 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, slice_bytes: int = 1 << 2
                     )
 
     # The words of a slice come first, in the order of their numbers, and then its texts.
-    together = numbers.unionByName(texts).repartition("slice").sortWithinPartitions("slice", F.col("at").asc_nulls_last())
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    together = numbers.unionByName(texts).repartition(tasks, "slice").sortWithinPartitions("slice", F.col("at").asc_nulls_last())
     return together.select("slice", "at", "ids", "doc_ids", "sizes", "packed").mapInArrow(build, "doc_id bigint, ids binary, text string")
 
 
