@@ -92,17 +92,28 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-SLICES = "slice bigint, doc_ids array<bigint>, sizes array<bigint>, packed binary, words array<string>"
+SLICES = "slice bigint, heads binary, packed binary, words array<string>"
+
+
+def _heads(doc_ids: list[int | None], sizes: np.ndarray) -> bytes:
+    """Ids of texts and their sizes in words, as one value."""
+    known = [doc_id is not None for doc_id in doc_ids]
+    return np.array([sizes, [doc_id or 0 for doc_id in doc_ids], known], np.int64).tobytes()
+
+
+def _texts_in(heads: bytes) -> tuple[pa.Array, np.ndarray]:
+    sizes, doc_ids, known = np.frombuffer(heads, np.int64).reshape(3, -1)
+    return pa.array(doc_ids, mask=known == 0), sizes
 
 
 def sliced_words(docs: DataFrame, slice_bytes: int) -> DataFrame:
-    """Texts as numbers of words: rows with ``doc_ids``, their ``sizes`` in words and the
-    ``packed`` numbers, and one row per slice with the distinct ``words`` that are meant."""
+    """Texts as numbers of words: rows with ``heads`` (ids and sizes of texts) and the
+    ``packed`` numbers of their words, and one row per slice with the distinct ``words`` that are meant."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word, special = regex.compile(WORD), regex.compile(SPECIAL)
-        types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.string())]
-        names = ["slice", "doc_ids", "sizes", "packed", "words"]
+        types = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.string())]
+        names = ["slice", "heads", "packed", "words"]
         number = TaskContext.get().partitionId() << 33
         for batch in batches:
             for rows, _, bytes_at in text_slices(batch, max_bytes=slice_bytes):
@@ -122,11 +133,11 @@ def sliced_words(docs: DataFrame, slice_bytes: int) -> DataFrame:
                 cuts = np.unique(np.searchsorted(bytes_at, np.arange(0, bytes_at[-1] + 1, GROUP_BYTES)).tolist() + [0, rows.num_rows])
                 ids = rows.column(0).to_pylist()
                 out = [
-                    (number, ids[low:high], np.diff(text_bounds[low : high + 1]).tolist(), _packed(used[text_bounds[low] : text_bounds[high]]), None)
+                    (number, _heads(ids[low:high], np.diff(text_bounds[low : high + 1])), _packed(used[text_bounds[low] : text_bounds[high]]), None)
                     for low, high in zip(cuts[:-1], cuts[1:], strict=True)
                 ]
                 named = list(words)
-                out.append((number, None, None, None, [named[at] for at in order]))
+                out.append((number, None, None, [named[at] for at in order]))
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*out, strict=True), types, strict=True)], names)
 
     return docs.select("doc_id", "text").mapInArrow(split, SLICES)
@@ -192,9 +203,9 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, slice_bytes: int = 1 << 2
     slices = stored(sliced_words(docs, slice_bytes), "sliced-words")
     named = slices.where("words is not null").select("slice", F.posexplode("words").alias("at", "word"))
     table = stored(encoded_words(named, tokenizer_json), "encoded-words")
-    none = [F.lit(None).cast(kind).alias(name) for name, kind in (("doc_ids", "array<bigint>"), ("sizes", "array<bigint>"), ("packed", "binary"))]
-    numbers = named.join(table, "word").select("slice", "at", "ids", *none)
-    texts = slices.where("words is null").select("slice", F.lit(None).cast("int").alias("at"), F.lit(None).cast("binary").alias("ids"), "doc_ids", "sizes", "packed")
+    # Plain binary columns: Spark measures rows on their way to Python, which is slow for arrays.
+    numbers = named.join(table, "word").select("slice", "at", F.col("ids").alias("data"), F.lit(None).cast("binary").alias("heads"))
+    texts = slices.where("words is null").select("slice", F.lit(None).cast("int").alias("at"), F.col("packed").alias("data"), "heads")
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary(tokenizer_json))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,8 +224,8 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, slice_bytes: int = 1 << 2
                     ids = np.ascontiguousarray(data).view("<u4")
                     bounds = _bounds(np.concatenate([size for _, size in parts]) // 4) if parts else np.zeros(1, np.int64)
                 for row in range(low, high):
-                    doc_ids, sizes = batch.column(3)[row].values, batch.column(4)[row].values.to_numpy()
-                    found, lengths = gathered(ids, bounds, _unpacked(batch.column(5)[row].as_py()))
+                    doc_ids, sizes = _texts_in(batch.column(3)[row].as_py())
+                    found, lengths = gathered(ids, bounds, _unpacked(batch.column(2)[row].as_py()))
                     per_text = np.diff(_bounds(lengths)[_bounds(sizes)])
                     yield pa.RecordBatch.from_arrays(
                         [doc_ids, _column(found.view(np.uint8), per_text * 4, pa.binary()), _texts_of(found, per_text, *shared.value)],
@@ -224,7 +235,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, slice_bytes: int = 1 << 2
     # The words of a slice come first, in the order of their numbers, and then its texts.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     together = numbers.unionByName(texts).repartition(tasks, "slice").sortWithinPartitions("slice", F.col("at").asc_nulls_last())
-    return together.select("slice", "at", "ids", "doc_ids", "sizes", "packed").mapInArrow(build, "doc_id bigint, ids binary, text string")
+    return together.select("slice", "at", "data", "heads").mapInArrow(build, "doc_id bigint, ids binary, text string")
 
 
 def decode_ids(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
