@@ -1,13 +1,13 @@
 """BPE encoding and decoding through a table of distinct words.
 
 Text repeats its words, and a word always has the same token ids. So texts are split into
-words once, in slices that each number their own distinct words; the distinct words of all
-slices form one table, in which each is encoded once. Its ids are joined back to the numbers
-of every slice, and the texts of the slice are put together from them, in order. Decoding
-looks up the piece of every id.
+words once, in slices that each number their own distinct words. All slices deal their words
+to the same buckets, which together are the table of distinct words: a word has one bucket and
+is encoded there once. Its ids are joined back to the numbers of every slice, and the texts of
+the slice are put together from them, in order. Decoding looks up the piece of every id.
 
-Nothing is held whole: a task has one slice of texts and its words in memory, and the table of
-distinct words may be of any size.
+Nothing is held whole: a task has one slice of texts or one bucket of words in memory, and the
+number of buckets grows with the texts. Words travel in bundles, one per slice and bucket.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from keyflow.session import read_table
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 SPECIAL = r"<\|startoftext\|>|<\|endoftext\|>"
 GROUP_BYTES = 1 << 19  # text whose word numbers are packed together
+BUCKET_BYTES = 1 << 25  # text for which the table of words gets another bucket
 
 
 def normalized(text: str) -> str:
@@ -92,7 +93,14 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-SLICES = "slice bigint, heads binary, packed binary, words array<string>"
+# Rows with a bucket hold words and their numbers in the slice, those without hold texts.
+SLICES = "slice bigint, bucket int, heads binary, packed binary"
+
+
+def _rows(columns: list[tuple]) -> pa.RecordBatch:
+    types = [pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+    arrays = [pa.array(column, kind) for column, kind in zip(zip(*columns, strict=True), types, strict=True)]
+    return pa.RecordBatch.from_arrays(arrays, ["slice", "bucket", "heads", "packed"])
 
 
 def _heads(doc_ids: list[int | None], sizes: np.ndarray) -> bytes:
@@ -106,14 +114,21 @@ def _texts_in(heads: bytes) -> tuple[pa.Array, np.ndarray]:
     return pa.array(doc_ids, mask=known == 0), sizes
 
 
-def sliced_words(docs: DataFrame, slice_bytes: int) -> DataFrame:
+def _bundles(words: list[str], buckets: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """Numbered words by bucket: the bucket, the steps between the numbers, and the words, one a line."""
+    bucket_of = np.fromiter((zlib.crc32(word.encode()) % buckets for word in words), np.int64, len(words))
+    order = np.argsort(bucket_of, kind="stable")
+    for numbers in np.split(order, np.flatnonzero(np.diff(bucket_of[order])) + 1) if words else []:
+        lines = "\n".join([words[number] for number in numbers])
+        yield int(bucket_of[numbers[0]]), _packed(np.diff(numbers, prepend=0)), zlib.compress(lines.encode(), 1)
+
+
+def sliced_words(docs: DataFrame, slice_bytes: int, buckets: int) -> DataFrame:
     """Texts as numbers of words: rows with ``heads`` (ids and sizes of texts) and the
-    ``packed`` numbers of their words, and one row per slice with the distinct ``words`` that are meant."""
+    ``packed`` numbers of their words, and the distinct words that are meant, in bundles by ``bucket``."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word, special = regex.compile(WORD), regex.compile(SPECIAL)
-        types = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.string())]
-        names = ["slice", "heads", "packed", "words"]
         number = TaskContext.get().partitionId() << 33
         for batch in batches:
             for rows, _, bytes_at in text_slices(batch, max_bytes=slice_bytes):
@@ -133,33 +148,57 @@ def sliced_words(docs: DataFrame, slice_bytes: int) -> DataFrame:
                 cuts = np.unique(np.searchsorted(bytes_at, np.arange(0, bytes_at[-1] + 1, GROUP_BYTES)).tolist() + [0, rows.num_rows])
                 ids = rows.column(0).to_pylist()
                 out = [
-                    (number, _heads(ids[low:high], np.diff(text_bounds[low : high + 1])), _packed(used[text_bounds[low] : text_bounds[high]]), None)
+                    (number, None, _heads(ids[low:high], np.diff(text_bounds[low : high + 1])), _packed(used[text_bounds[low] : text_bounds[high]]))
                     for low, high in zip(cuts[:-1], cuts[1:], strict=True)
                 ]
                 named = list(words)
-                out.append((number, None, None, [named[at] for at in order]))
-                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*out, strict=True), types, strict=True)], names)
+                yield _rows(out + [(number, *bundle) for bundle in _bundles([named[at] for at in order], buckets)])
 
     return docs.select("doc_id", "text").mapInArrow(split, SLICES)
 
 
-def encoded_words(words: DataFrame, tokenizer_json: str) -> DataFrame:
-    """The distinct ``word`` of ``words``, each encoded once: ``ids`` are little-endian unsigned 32-bit integers."""
+def encoded_words(bundles: DataFrame, tokenizer_json: str, tasks: int) -> DataFrame:
+    """``bundles`` with token ids in place of words: ``packed`` holds the number of ids of each
+    word and then all ids. Every distinct word is encoded once, in the task that has its bucket."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        own, table = None, {}
         for batch in batches:
-            for at in range(0, batch.num_rows, 4096):
-                part = batch.column(0).slice(at, 4096)
-                encoded = tokenizer.encode_batch(part.to_pylist(), add_special_tokens=False)
-                ids = pa.array([np.array(one.ids, "<u4").tobytes() for one in encoded], pa.binary())
-                yield pa.RecordBatch.from_arrays([part, ids], ["word", "ids"])
-
-    # Words are few bytes but long work, so they are dealt to all tasks whatever their size.
-    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return words.select("word").distinct().repartition(tasks, "word").mapInArrow(encode, "word string, ids binary")
+            out = []
+            for number, bucket, heads, packed in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if bucket != own:
+                    own, table = bucket, {}
+                words = zlib.decompress(packed).decode().split("\n")
+                fresh = [word for word in words if word not in table]
+                for at in range(0, len(fresh), 4096):
+                    some = fresh[at : at + 4096]
+                    encoded = tokenizer.encode_batch(some, add_special_tokens=False)
+                    table.update(zip(some, [np.array(one.ids, "<u4").tobytes() for one in encoded], strict=True))
+                found = [table[word] for word in words]
+                sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+                out.append((number, bucket, heads, _packed(np.concatenate([sizes, np.frombuffer(b"".join(found), "<u4")]))))
+            if out:
+                yield _rows(out)
+
+    dealt = bundles.repartitionById(tasks, F.col("bucket")).sortWithinPartitions("bucket")
+    return dealt.mapInArrow(encode, SLICES)
+
+
+def _joined(bundles: list[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a slice's words in the order of the words' numbers, and their bounds."""
+    numbers, sizes, ids = [], [], []
+    for steps, packed in bundles:
+        numbers.append(np.cumsum(_unpacked(steps), dtype=np.int64))
+        values = _unpacked(packed)
+        sizes.append(values[: len(numbers[-1])])
+        ids.append(values[len(numbers[-1]) :])
+    if not bundles:
+        return np.zeros(0, "<u4"), np.zeros(1, np.int64)
+    found, lengths = gathered(np.concatenate(ids), _bounds(np.concatenate(sizes)), np.argsort(np.concatenate(numbers)))
+    return found, _bounds(lengths)
 
 
 def vocabulary(tokenizer_json: str) -> tuple[np.ndarray, np.ndarray]:
@@ -200,42 +239,36 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, slice_bytes: int = 1 << 2
     Repeated rows give repeated results, null ids stay, an empty table has no rows and
     further columns are ignored.
     """
-    slices = stored(sliced_words(docs, slice_bytes), "sliced-words")
-    named = slices.where("words is not null").select("slice", F.posexplode("words").alias("at", "word"))
-    table = stored(encoded_words(named, tokenizer_json), "encoded-words")
-    # Plain binary columns: Spark measures rows on their way to Python, which is slow for arrays.
-    numbers = named.join(table, "word").select("slice", "at", F.col("ids").alias("data"), F.lit(None).cast("binary").alias("heads"))
-    texts = slices.where("words is null").select("slice", F.lit(None).cast("int").alias("at"), F.col("packed").alias("data"), "heads")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slices = stored(sliced_words(docs, slice_bytes, max(4 * tasks, text_bytes // BUCKET_BYTES)), "sliced-words")
+    encoded = encoded_words(slices.where("bucket is not null"), tokenizer_json, tasks)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary(tokenizer_json))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, parts, ids, bounds = None, [], None, None
+        own, bundles, ids, bounds = None, [], None, None
         for batch in batches:
-            slice_of, is_text = batch.column(0).to_numpy(), batch.column(1).is_null().to_numpy(zero_copy_only=False)
-            cuts = np.flatnonzero((np.diff(slice_of) != 0) | (np.diff(is_text.astype(int)) != 0)) + 1
-            for low, high in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
-                if slice_of[low] != own:
-                    own, parts, ids = slice_of[low], [], None
-                if not is_text[low]:
-                    parts.append(_binary(batch.column(2).slice(low, high - low)))
+            for row in range(batch.num_rows):
+                number, bucket, heads, packed = (column[row].as_py() for column in batch.columns)
+                if number != own:
+                    own, bundles, ids = number, [], None
+                if bucket is not None:
+                    bundles.append((heads, packed))
                     continue
                 if ids is None:
-                    data = np.concatenate([data for data, _ in parts]) if parts else np.zeros(0, np.uint8)
-                    ids = np.ascontiguousarray(data).view("<u4")
-                    bounds = _bounds(np.concatenate([size for _, size in parts]) // 4) if parts else np.zeros(1, np.int64)
-                for row in range(low, high):
-                    doc_ids, sizes = _texts_in(batch.column(3)[row].as_py())
-                    found, lengths = gathered(ids, bounds, _unpacked(batch.column(2)[row].as_py()))
-                    per_text = np.diff(_bounds(lengths)[_bounds(sizes)])
-                    yield pa.RecordBatch.from_arrays(
-                        [doc_ids, _column(found.view(np.uint8), per_text * 4, pa.binary()), _texts_of(found, per_text, *shared.value)],
-                        ["doc_id", "ids", "text"],
-                    )
-
-    # The words of a slice come first, in the order of their numbers, and then its texts.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    together = numbers.unionByName(texts).repartition(tasks, "slice").sortWithinPartitions("slice", F.col("at").asc_nulls_last())
-    return together.select("slice", "at", "data", "heads").mapInArrow(build, "doc_id bigint, ids binary, text string")
+                    ids, bounds = _joined(bundles)
+                doc_ids, sizes = _texts_in(heads)
+                found, lengths = gathered(ids, bounds, _unpacked(packed))
+                per_text = np.diff(_bounds(lengths)[_bounds(sizes)])
+                yield pa.RecordBatch.from_arrays(
+                    [doc_ids, _column(found.view(np.uint8), per_text * 4, pa.binary()), _texts_of(found, per_text, *shared.value)],
+                    ["doc_id", "ids", "text"],
+                )
+
+    # The words of a slice come first and then its texts.
+    together = encoded.unionByName(slices.where("bucket is null")).repartition(tasks, "slice")
+    together = together.sortWithinPartitions("slice", F.col("bucket").asc_nulls_last())
+    return together.mapInArrow(build, "doc_id bigint, ids binary, text string")
 
 
 def decode_ids(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
