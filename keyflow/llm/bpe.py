@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from keyflow.llm.storage import stored, text_slices
+from keyflow.llm.storage import stored_by, text_slices
 from keyflow.session import read_table
 
 # The tokenizer's word pattern and its special tokens, which are cut out before words are.
@@ -172,11 +172,9 @@ def encoded_words(bundles: DataFrame, tokenizer_json: str, tasks: int) -> DataFr
                 if bucket != own:
                     own, table = bucket, {}
                 words = zlib.decompress(packed).decode().split("\n")
-                fresh = [word for word in words if word not in table]
-                for at in range(0, len(fresh), 4096):
-                    some = fresh[at : at + 4096]
-                    encoded = tokenizer.encode_batch(some, add_special_tokens=False)
-                    table.update(zip(some, [np.array(one.ids, "<u4").tobytes() for one in encoded], strict=True))
+                for word in words:
+                    if word not in table:
+                        table[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
                 found = [table[word] for word in words]
                 sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
                 out.append((number, bucket, heads, _packed(np.concatenate([sizes, np.frombuffer(b"".join(found), "<u4")]))))
@@ -241,34 +239,24 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, slice_bytes: int = 1 << 2
     """
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slices = stored(sliced_words(docs, slice_bytes, max(4 * tasks, text_bytes // BUCKET_BYTES)), "sliced-words")
+    buckets = max(4 * tasks, text_bytes // BUCKET_BYTES)
+    slices = stored_by(sliced_words(docs, slice_bytes, buckets), "slice", tasks, "sliced-words")
     encoded = encoded_words(slices.where("bucket is not null"), tokenizer_json, tasks)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary(tokenizer_json))
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, bundles, ids, bounds = None, [], None, None
-        for batch in batches:
-            for row in range(batch.num_rows):
-                number, bucket, heads, packed = (column[row].as_py() for column in batch.columns)
-                if number != own:
-                    own, bundles, ids = number, [], None
-                if bucket is not None:
-                    bundles.append((heads, packed))
-                    continue
-                if ids is None:
-                    ids, bounds = _joined(bundles)
-                doc_ids, sizes = _texts_in(heads)
-                found, lengths = gathered(ids, bounds, _unpacked(packed))
-                per_text = np.diff(_bounds(lengths)[_bounds(sizes)])
-                yield pa.RecordBatch.from_arrays(
-                    [doc_ids, _column(found.view(np.uint8), per_text * 4, pa.binary()), _texts_of(found, per_text, *shared.value)],
-                    ["doc_id", "ids", "text"],
-                )
-
-    # The words of a slice come first and then its texts.
-    together = encoded.unionByName(slices.where("bucket is null")).repartition(tasks, "slice")
-    together = together.sortWithinPartitions("slice", F.col("bucket").asc_nulls_last())
-    return together.mapInArrow(build, "doc_id bigint, ids binary, text string")
+    def build(texts: pa.Table, words: pa.Table) -> pa.Table:
+        ids, bounds = _joined(list(zip(words["heads"].to_pylist(), words["packed"].to_pylist(), strict=True)))
+        parts = []
+        for heads, packed in zip(texts["heads"], texts["packed"], strict=True):
+            doc_ids, sizes = _texts_in(heads.as_py())
+            found, lengths = gathered(ids, bounds, _unpacked(packed.as_py()))
+            per_text = np.diff(_bounds(lengths)[_bounds(sizes)])
+            parts.append([doc_ids, _column(found.view(np.uint8), per_text * 4, pa.binary()), _texts_of(found, per_text, *shared.value)])
+        return pa.table([pa.chunked_array(column) for column in zip(*parts, strict=True)], ["doc_id", "ids", "text"])
+
+    # The texts stay where they are filed; only the ids of their words come to them.
+    texts = slices.where("bucket is null").groupBy("slice")
+    return texts.cogroup(encoded.groupBy("slice")).applyInArrow(build, "doc_id bigint, ids binary, text string")
 
 
 def decode_ids(encoded: DataFrame, tokenizer_json: str) -> DataFrame:

@@ -21,6 +21,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, key: str, parts: int, purpose: str) -> DataFrame:
+    """Like ``stored``, with rows filed by ``key`` in ``parts`` buckets, so that they can be grouped or
+    joined by ``key`` without moving again. The catalog knows the files only while they are opened."""
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, purpose)
+    name = "keyflow_" + path.rsplit("/", 1)[-1].replace("-", "_")
+    df.write.format("parquet").option("path", path).bucketBy(parts, key).saveAsTable(name)
+    filed = spark.table(name)
+    filed.schema  # resolves the files before their name goes
+    spark.sql(f"DROP TABLE {name}")
+    return filed
+
+
 def without_rows(docs: DataFrame, rows: DataFrame, how: str = "left_anti") -> DataFrame:
     """``docs`` less those in ``rows`` (``doc_id``, ``text_key``), or only those with ``left_semi``.
     Null ids count as equal, and the hash of the text tells rows of one id apart."""
