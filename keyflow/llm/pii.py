@@ -9,6 +9,8 @@ Everything here runs on built-in functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ PATTERNS = {
 }
 _OCTET = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _WORD = r"[\p{L}\p{N}]{3,}"
+_PIECE = 1024  # characters
 _SPANS = "array<struct<kind: string, start: int, end: int, value: string>>"
 
 
@@ -41,25 +44,44 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array under ``add``. Each step reaches back twice as far as the one
+    before, so an array of n values takes log n steps, and none grows an array value by value."""
+
+    def widen(state: Column, reach: Column) -> Column:
+        return F.transform(state, lambda value, at: F.when(at >= reach, add(value, F.get(state, at - reach))).otherwise(value))
+
+    def total(known: Column) -> Column:
+        steps = F.filter(F.array(*[F.lit(1 << step) for step in range(31)]), lambda reach: reach < F.size(known))
+        return F.aggregate(steps, known, widen)
+
+    return _named(values, total)
+
+
 def find_spans(text: Column, pattern: Column, kind: str) -> Column:
     """Matches of ``pattern`` as an array of (kind, start, end, value), counted in characters.
 
     The stretches between matches and the matches themselves take turns, so their lengths
     add up to the positions."""
     gaps = F.transform(F.split(text, pattern), F.length)
-    pairs = F.zip_with(
-        gaps, F.regexp_extract_all(text, pattern, F.lit(0)), lambda gap, value: F.struct(gap.alias("gap"), value.alias("value"))
-    )
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
 
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + pair["gap"]
-        end = begin + F.length(pair["value"])
-        one = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(one).cast(_SPANS)).alias("found"))
+    def placed(values: Column) -> Column:
+        ends = running(F.zip_with(F.slice(gaps, F.lit(1), F.size(values)), values, lambda gap, value: gap + F.length(value)), Column.__add__)
+        return F.zip_with(
+            ends,
+            values,
+            lambda end, value: F.struct(
+                F.lit(kind).alias("kind"), (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")
+            ),
+        )
 
-    found = F.aggregate(F.filter(pairs, lambda pair: pair["value"].isNotNull()), first, add, lambda state: state["found"])
-    return F.filter(found, lambda one: _valid(kind, one["value"]))
+    found = _named(F.regexp_extract_all(text, pattern, F.lit(0)), placed)
+    return F.filter(found, lambda one: _valid(kind, one["value"])).cast(_SPANS)
 
 
 def pattern_spans(text: Column) -> Column:
@@ -73,6 +95,18 @@ def pattern_spans(text: Column) -> Column:
     return F.concat(*each)
 
 
+def _pieces(text: Column) -> Column:
+    """A text in pieces of equal length: finding a character means reading all before it, so long texts are cut from these."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE}}}"), F.lit(0))
+
+
+def _cut(pieces: Column, start: Column, length: Column) -> Column:
+    """The characters from ``start`` (counted from 0) of a text given in ``pieces``."""
+    first = F.floor(start / _PIECE).cast("int")
+    last = F.floor((start + length) / _PIECE).cast("int")
+    return F.substring(F.array_join(F.slice(pieces, first + 1, last - first + 1), ""), start - first * _PIECE + 1, length)
+
+
 def disclosing_terms(
     docs: DataFrame, min_bits: float = 6.0, min_share: float = 0.5, max_chance: float = 0.01, reach: int = 40
 ) -> DataFrame:
@@ -87,17 +121,15 @@ def disclosing_terms(
     and ``terms`` for every text with such a term, whether or not it holds the entity.
     """
     found = docs.select("text", F.xxhash64("text").alias("text_key"), pattern_spans(F.col("text")).alias("base"))
-    near = (
-        computed_once(found.where("text is not null"), ["base"])
-        .where(F.size("base") > 0)
-        .select("text_key", "text", F.explode("base").alias("one"))
-        .select(
-            "text_key",
-            F.lower("one.value").alias("entity"),
-            F.expr(f"substring(text, greatest(one.start - {reach}, 0) + 1, least(one.start, {reach}))").alias("before"),
-            F.expr(f"substring(text, one.end + 1, {reach})").alias("after"),
-        )
-    )
+    found = computed_once(found.where("text is not null"), ["base"]).where(F.size("base") > 0)
+    found = computed_once(found.withColumn("pieces", _pieces(F.col("text"))), ["pieces"])
+
+    def surroundings(one: Column) -> Column:
+        before = _cut(F.col("pieces"), F.greatest(one["start"] - reach, F.lit(0)), F.least(one["start"], F.lit(reach)))
+        after = _cut(F.col("pieces"), one["end"], F.lit(reach))
+        return F.struct(F.lower(one["value"]).alias("entity"), before.alias("before"), after.alias("after"))
+
+    near = found.select("text_key", F.inline(F.transform("base", surroundings)))
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.concat_ws(" | ", "before", "after")), F.lit(_WORD), F.lit(0)))
     near = stored(near.select("text_key", "entity", F.xxhash64("before", "after").alias("context"), words.alias("words")), "contexts")
     beside = near.select("entity", "context", "text_key", F.explode("words").alias("term"))
@@ -150,7 +182,8 @@ def find_personal_data(docs: DataFrame, **options) -> DataFrame:
     ``spans``, the same with those of disclosing terms behind them (see
     ``disclosing_terms`` for the thresholds). A term inside a base span is not listed again.
     Columns of ``docs`` with these two names give way; any others stay as they are.
-    Null and empty texts have no spans; repeated rows get equal results.
+    Null and empty texts have no spans; repeated rows get equal results. The time for a text
+    grows with its length and its matches, however many there are.
     """
     found = _found(docs, **options)
     kept = [F.col(f"row.`{name}`") for name in docs.columns if name not in ("base", "spans")]
@@ -167,15 +200,28 @@ def _found(docs: DataFrame, **options) -> DataFrame:
     return _with_spans(slim.join(terms, same, "left").select("row", "text", "terms"))
 
 
+def _apart(terms: Column, base: Column) -> Column:
+    """The spans of ``terms`` that overlap none of ``base``. In one order of base starts and term
+    ends, a term is apart if no base span before its end reaches beyond its start."""
+
+    def entry(at: str, is_base: bool) -> Callable[[Column], Column]:
+        return lambda one: F.struct(one[at].alias("at"), F.lit(is_base).alias("is_base"), one.alias("span"))
+
+    def unhidden(both: Column) -> Column:
+        reached = running(F.transform(both, lambda one: F.when(one["is_base"], one["span"]["end"]).otherwise(0)), F.greatest)
+        seen = F.zip_with(both, reached, lambda one, end: F.struct(one.alias("one"), end.alias("reached")))
+        free = F.filter(seen, lambda pair: ~pair["one"]["is_base"] & (pair["reached"] <= pair["one"]["span"]["start"]))
+        return F.transform(free, lambda pair: pair["one"]["span"])
+
+    return _named(F.array_sort(F.concat(F.transform(terms, entry("end", False)), F.transform(base, entry("start", True)))), unhidden)
+
+
 def _with_spans(marked: DataFrame) -> DataFrame:
     text, none = F.coalesce("text", F.lit("")), F.array().cast(_SPANS)
     found = computed_once(marked.withColumn("base", pattern_spans(text)), ["base"])
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
 
-    def apart(term: Column) -> Column:
-        return ~F.exists("base", lambda one: (one["start"] < term["end"]) & (term["start"] < one["end"]))
-
-    terms = F.when(F.col("terms").isNotNull(), F.filter(find_spans(text, pattern, "term"), apart)).otherwise(none)
+    terms = F.when(F.col("terms").isNotNull(), _apart(find_spans(text, pattern, "term"), F.col("base"))).otherwise(none)
     return computed_once(found.withColumn("spans", F.concat("base", terms)), ["spans"]).drop("terms")
 
 
@@ -186,20 +232,23 @@ def sanitise(docs: DataFrame, **options) -> DataFrame:
     ``text`` (and ``n_chars``, the length of the text, if there is one) are unchanged."""
     found = _found(docs, **options)
     ordered = F.array_sort("spans", lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"]))
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def replace(state: Column, one: Column) -> Column:
-        between = F.substring(F.col("text"), state["at"] + 1, one["start"] - state["at"])
-        parts = F.concat(state["parts"], F.array(between, F.concat(F.lit("["), one["kind"], F.lit("]"))))
-        inside = one["start"] < state["at"]
-        return F.struct(
-            F.greatest(state["at"], one["end"]).alias("at"), F.when(inside, state["parts"]).otherwise(parts).alias("parts")
-        )
 
-    def finish(state: Column) -> Column:
-        return F.concat(F.array_join(state["parts"], ""), F.substring(F.col("text"), state["at"] + 1, F.length("text")))
+    def replaced(spans: Column) -> Column:
+        """What stands before each span, then its kind; the rest of the text comes last."""
+
+        def parts(ends: Column) -> Column:
+            def part(one: Column, at: Column) -> Column:
+                done = F.when(at > 0, F.get(ends, at - 1)).otherwise(0)
+                between = _cut(F.col("pieces"), done, one["start"] - done)
+                return F.when(one["start"] < done, "").otherwise(F.concat(between, F.lit("["), one["kind"], F.lit("]")))
+
+            rest = F.substring(F.col("text"), F.element_at(ends, -1) + 1, F.length("text"))
+            return F.concat(F.array_join(F.transform(spans, part), ""), rest)
+
+        return _named(running(F.transform(spans, lambda one: one["end"]), F.greatest), parts)
 
-    text = F.when(F.size("spans") > 0, F.aggregate(ordered, first, replace, finish)).otherwise(F.col("text"))
+    found = computed_once(found.withColumn("pieces", F.when(F.size("spans") > 0, _pieces(F.col("text")))), ["pieces"])
+    text = F.when(F.size("spans") > 0, _named(ordered, replaced)).otherwise(F.col("text"))
     clean = computed_once(found.withColumn("text", text), ["text"])
     fresh = {"text": F.col("text"), "n_chars": F.length("text")}
     return clean.select(
