@@ -24,6 +24,8 @@ ARCHIVE = "topic string, partition int, offset bigint, first_file bigint, msg_ke
 RANGE_COUNTS = "topic string, partition int, from_offset bigint, until_offset bigint, records bigint"
 # Offsets per partition in one batch of a replay.
 REPLAY_LIMIT = 1000
+# Batches of a replay that are planned together.
+REPLAYS_AT_ONCE = 128
 
 LOG_DELIVERY_GAPS_SQL = """
 WITH next AS (
@@ -86,11 +88,12 @@ def count_ranges(log: DataFrame, bounds: Bounds, limit: int, out: str) -> DataFr
     """Replay ``log`` range by range and count the distinct offsets of each range at ``out``."""
 
     def count(records: DataFrame, batch_id: int) -> None:
-        words = offset_words(records, [*LOG_PARTITION, "from_offset", "until_offset"])
+        # A batch is small and others run beside it, so one task counts it without a shuffle.
+        words = offset_words(records.coalesce(1), [*LOG_PARTITION, "from_offset", "until_offset"])
         counts = words.groupBy(*LOG_PARTITION, "from_offset", "until_offset").agg(F.sum(F.bit_count("bits")).alias("records"))
         write_batch(counts, f"{out}/ranges", batch_id)
 
-    replay(log, bounds, limit, count, f"{out}/checkpoint")
+    replay(log, bounds, limit, count, f"{out}/checkpoint", REPLAYS_AT_ONCE)
     return read_batches(log.sparkSession, f"{out}/ranges", RANGE_COUNTS)
 
 

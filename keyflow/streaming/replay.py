@@ -2,28 +2,35 @@
 
 ``OffsetRanges`` streams ranges, not records: every batch gets the next range of each log
 partition, at most ``limit`` offsets long. The job reads the records of these ranges from the
-stored log by a filter that reaches the scan, so ranges already read and ranges still to come
-are skipped. Progress is kept in the stream's checkpoint as one offset per partition.
+stored log, which is first filed by range, so that a batch opens only its own records however
+the log is sorted. Progress is kept in the stream's checkpoint as one offset per partition.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator, Mapping
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 from pyspark.sql.types import StructType
 
-RANGES = "topic string, partition int, from_offset bigint, until_offset bigint"
+from keyflow.session import fresh_dir
+from keyflow.streaming.operators import batch_folder, batch_ids
+
+RANGES = "step int, topic string, partition int, from_offset bigint, until_offset bigint"
+# Batches that run side by side, each as a job of its own.
+MAX_JOBS = 16
 Bounds = Mapping[tuple[str, int], tuple[int, int]]
 
 
 class OffsetRanges(DataSource):
     """Ranges of a partitioned log. Options: ``bounds`` (JSON list of topic, partition, first
-    offset and exclusive end) and ``limit``, the most offsets of one range."""
+    offset and exclusive end), ``limit``, the most offsets of one range, and ``steps``, how many
+    ranges of a partition are planned at a time; ``step`` numbers them from 0."""
 
     @classmethod
     def name(cls) -> str:
@@ -33,13 +40,14 @@ class OffsetRanges(DataSource):
         return RANGES
 
     def simpleStreamReader(self, schema: StructType) -> SimpleDataSourceStreamReader:
-        return _RangeReader(json.loads(self.options["bounds"]), int(self.options["limit"]))
+        return _RangeReader(json.loads(self.options["bounds"]), int(self.options["limit"]), int(self.options["steps"]))
 
 
 class _RangeReader(SimpleDataSourceStreamReader):
-    def __init__(self, bounds: list, limit: int) -> None:
+    def __init__(self, bounds: list, limit: int, steps: int) -> None:
         self.bounds = {json.dumps([topic, partition]): (start, end) for topic, partition, start, end in sorted(bounds)}
         self.limit = limit
+        self.steps = steps
 
     def initialOffset(self) -> dict:
         return {key: start for key, (start, _) in self.bounds.items()}
@@ -47,44 +55,90 @@ class _RangeReader(SimpleDataSourceStreamReader):
     def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
         # Partitions that joined the log after the stream began start at their first offset.
         now = self.initialOffset() | start
-        end = {key: max(at, min(at + self.limit, self.bounds[key][1])) if key in self.bounds else at for key, at in now.items()}
+        end = {key: max(at, min(at + self.limit * self.steps, self.bounds[key][1])) if key in self.bounds else at for key, at in now.items()}
         return self.readBetweenOffsets(now, end), end
 
     def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
         start = self.initialOffset() | start
-        return iter([(*json.loads(key), start[key], until) for key, until in end.items() if until > start[key]])
+        return iter(
+            [
+                (step, *json.loads(key), low, min(low + self.limit, until))
+                for key, until in end.items()
+                for step, low in enumerate(range(start[key], until, self.limit))
+            ]
+        )
+
+
+def filed_by_range(log: DataFrame, bounds: Bounds, limit: int) -> DataFrame:
+    """The records of ``log`` within ``bounds``, in one folder (``block``) per ``limit`` offsets of each partition."""
+    blocks = [
+        F.when(_within(topic, partition, start, end), F.floor((F.col("offset") - start) / limit))
+        for (topic, partition), (start, end) in bounds.items()
+    ]
+    path = fresh_dir(log.sparkSession, "replayed-log")
+    filed = log.withColumn("block", F.coalesce(*blocks, F.lit(None).cast("long"))).where("block is not null")
+    filed.repartition("block").write.partitionBy("block").parquet(path)
+    return log.sparkSession.read.schema(filed.schema).parquet(path)
 
 
-def in_ranges(log: DataFrame, ranges: list) -> DataFrame:
-    """Rows of ``log`` whose offset lies in a range of its partition, with the range's ends.
+def _within(topic: str, partition: int, start: int, end: int) -> Column:
+    return (F.col("topic") == topic) & (F.col("partition") == partition) & (F.col("offset") >= start) & (F.col("offset") < end)
 
-    The condition names each partition with constant bounds, which the scan uses to skip data."""
-    rows = [
-        (F.col("topic") == row.topic) & (F.col("partition") == row.partition) & (F.col("offset") >= row.from_offset) & (F.col("offset") < row.until_offset)
-        for row in ranges
-    ]
+
+def in_ranges(filed: DataFrame, ranges: list, bounds: Bounds, limit: int) -> DataFrame:
+    """Rows of the ``filed`` log whose offset lies in a range of its partition, with the range's ends.
+
+    Only the folders that hold a part of a range are opened. The ranges come as a table, not as
+    constants, so that all batches share their compiled code."""
+    blocks = set()
+    for row in ranges:
+        start = bounds[row.topic, row.partition][0]
+        blocks |= {(row.from_offset - start) // limit, (row.until_offset - 1 - start) // limit}
     # One row per log partition, so this side stays small however long the log is.
-    ends = F.broadcast(log.sparkSession.createDataFrame(ranges, RANGES))
-    return log.where(reduce(lambda left, right: left | right, rows)).join(ends, ["topic", "partition"])
+    columns = {name: [row[name] for row in ranges] for name in ("topic", "partition", "from_offset", "until_offset")}
+    types = pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("from_offset", pa.int64()), ("until_offset", pa.int64())])
+    ends = F.broadcast(filed.sparkSession.createDataFrame(pa.table(columns, schema=types)))
+    rows = filed.where(F.col("block").isin(sorted(blocks))).drop("block").join(ends, ["topic", "partition"])
+    return rows.where((F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset")))
 
 
-def replay(log: DataFrame, bounds: Bounds, limit: int, job: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def replay(
+    log: DataFrame, bounds: Bounds, limit: int, job: Callable[[DataFrame, int], None], checkpoint: str, at_once: int = 1
+) -> None:
     """Run ``job(records, batch_id)`` on the stored ``log`` in batches of at most ``limit`` offsets per partition.
 
     ``bounds`` gives each partition's first offset and exclusive end. Records carry the
-    ``from_offset`` and ``until_offset`` of their range. A run with the same ``checkpoint``
-    goes on at the first range that was not finished; one that failed in ``job`` repeats the
-    same batch under the same number.
+    ``from_offset`` and ``until_offset`` of their range. Up to ``at_once`` batches are planned
+    together and run side by side, so ``job`` must not depend on their order if it is above 1.
+    A run with the same ``checkpoint`` and ``at_once`` goes on with the batches that were not
+    finished; one that failed in ``job`` is repeated under the same number.
     """
     spark: SparkSession = log.sparkSession
     spark.dataSource.register(OffsetRanges)
+    filed = filed_by_range(log, bounds, limit)
     listed = [[topic, partition, *ends] for (topic, partition), ends in sorted(bounds.items())]
-    stream = spark.readStream.format("offset_ranges").options(bounds=json.dumps(listed), limit=str(limit)).load()
-
-    def each(ranges: DataFrame, batch_id: int) -> None:
-        planned = ranges.collect()
-        if planned:
-            job(in_ranges(log, planned), batch_id)
+    options = {"bounds": json.dumps(listed), "limit": str(limit), "steps": str(at_once)}
+    stream = spark.readStream.format("offset_ranges").options(**options).load()
+    finished = f"{checkpoint.rstrip('/')}-finished"
+
+    def run(batch_id: int, ranges: list) -> None:
+        job(in_ranges(filed, ranges, bounds, limit), batch_id)
+        mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(batch_folder(finished, batch_id))
+        mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(mark)
+
+    def each(planned: DataFrame, plan_id: int) -> None:
+        batches: dict[int, list] = {}
+        for row in planned.collect():
+            batches.setdefault(plan_id * at_once + row.step, []).append(row)
+        left = sorted(batches.keys() - set(batch_ids(spark, finished)))
+        with ThreadPoolExecutor(min(at_once, MAX_JOBS)) as pool:
+            runs = [pool.submit(run, batch_id, batches[batch_id]) for batch_id in left]
+            try:
+                for one in runs:
+                    one.result()
+            except BaseException:
+                pool.shutdown(cancel_futures=True)
+                raise
 
     query = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).start()
     try:

@@ -99,6 +99,30 @@ def test_replay_repeats_only_the_batch_that_failed(spark):
     assert counts.agg(F.sum("records")).first()[0] == log.where("offset >= 130 or partition = 0").count()
 
 
+def test_replay_runs_batches_side_by_side_within_the_limit(spark):
+    from keyflow.streaming.replay import replay
+
+    # Offsets in no order, each twice.
+    log = spark.range(600).selectExpr("'t' as topic", "cast(id % 2 as int) as partition", "id * 7 % 300 + 50 as offset")
+    bounds, out, done, failing = {("t", 0): (50, 350), ("t", 1): (200, 350)}, fresh_dir(spark, "test-replay"), {}, [7]
+
+    def job(records, batch_id):
+        if batch_id in failing:
+            failing.clear()
+            raise ValueError("made to fail")
+        rows = [tuple(row) for row in records.collect()]
+        assert all(low <= offset < until <= low + 20 for _, _, offset, low, until in rows)
+        assert len({row[1:2] + row[3:] for row in rows}) <= 2  # one range per partition
+        assert batch_id not in done
+        done[batch_id] = rows
+
+    with pytest.raises(Exception, match="made to fail"):
+        replay(log, bounds, 20, job, f"{out}/checkpoint", at_once=6)
+    replay(log, bounds, 20, job, f"{out}/checkpoint", at_once=6)
+    wanted = [tuple(row) for row in log.where("partition = 0 or offset >= 200").collect()]
+    assert sorted(done) == list(range(15)) and sorted(row[:3] for rows in done.values() for row in rows) == sorted(wanted)
+
+
 def test_visits_end_after_a_pause(spark):
     minutes = {"a": [0, 30, 60, 91, 92], "b": [10, 5000], "": [29, 31]}
     rows = spark.createDataFrame([(ip, START + timedelta(minutes=at), 10) for ip, some in minutes.items() for at in some], "ip string, at timestamp, bytes long")
