@@ -257,16 +257,17 @@ def stream_batch_record_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def word_counts_per_file(lines: DataFrame, out: str, checkpoint: str, file_col: str = "path") -> DataFrame:
-    """Word counts of each arriving file on its own; nothing carries over between batches.
+    """Word counts of each arriving file on its own; nothing carries over between files or batches.
 
-    ``lines`` is a stream of (``file_col``, ``line``) rows; each batch's counts are
-    written to the batch's folder. Returns ``file_col, word, count`` as read back.
+    ``lines`` is a stream of (``file_col``, ``line``) rows. A batch may bring many files, each
+    whole: their counts are written to the batch's folder, one file's rows together. Returns ``file_col, word, count`` as read back.
     """
     spark = lines.sparkSession
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         words = stream_words(batch, "line", keep=[file_col])
-        write_batch(words.groupBy(file_col, "word").agg(F.count(F.lit(1)).alias("count")), out, batch_id)
+        counts = words.groupBy(file_col, "word").agg(F.count(F.lit(1)).alias("count"))
+        write_batch(counts.sortWithinPartitions(file_col), out, batch_id)
 
     per_batch(lines.select(file_col, "line"), count_batch, checkpoint)
     return read_batches(spark, out, f"{file_col} string, word string, count bigint").select(file_col, "word", "count")
