@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from keyflow.operators.metrics import observe
+from keyflow.plans import words
 from keyflow.plans.words import count_words, positioned_words, words_of
 from keyflow.operators.aggregate import count_by_key, salted_count
 
@@ -104,3 +105,14 @@ def test_tokens_array_form(spark):
     rows = lines_df(spark).select("line", tokens(F.col("line")).alias("t")).collect()
     for r in rows:
         assert (r.t or []) == python_tokens(r.line)
+
+
+def test_keywords_use_more_tasks_for_more_text(spark, tmp_path, monkeypatch):
+    rows = [(f"f{no % 5}", no, f"word{no % 7} all f{no % 5}") for no in range(100)]
+    spark.createDataFrame(rows, "path string, line_no int, line string").write.parquet(str(tmp_path / "text_lines.parquet"))
+    few = words.file_keywords(spark, str(tmp_path))
+    monkeypatch.setattr(words, "CHARS_PER_TASK", 20)
+    many = words.file_keywords(spark, str(tmp_path))
+    chars = sum(len(line) for _, _, line in rows)
+    assert f", {chars // 20 + 1}), REPARTITION_BY_NUM" in many._jdf.queryExecution().toString()
+    assert sorted(map(tuple, few.collect())) == sorted(map(tuple, many.collect()))
