@@ -14,10 +14,27 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# What a task reads at least, where there are more tasks than the cores need.
+FILES_PER_TASK = 1_000
+BYTES_PER_TASK = 16 * 1024 * 1024
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row ``value`` per line of the text files under ``path`` (terminators removed)."""
-    return without_return(spark.read.option("lineSep", "\n").text(path), "value").select("value")
+    lines = in_fewer_tasks(spark.read.option("lineSep", "\n").text(path))
+    return without_return(lines, "value").select("value")
+
+
+def in_fewer_tasks(files: DataFrame) -> DataFrame:
+    """The rows of ``files``, as just read, with many small files to a task instead of about 32.
+
+    Starting a task takes longer than reading a few small files. Large files keep the
+    tasks that Spark gives them.
+    """
+    count = len(files._jdf.inputFiles())
+    size = files._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.coalesce(max(4 * cores, count // FILES_PER_TASK, size // BYTES_PER_TASK))
 
 
 def without_return(lines: DataFrame, column: str) -> DataFrame:

@@ -130,3 +130,15 @@ def test_jdbc_create_append_and_parallel_read(spark, tmp_path):
     assert back.rdd.getNumPartitions() == 3
     ids = sorted((r.id if r.id is not None else -1) for r in back.collect())
     assert ids == sorted([-1] + list(range(1, 11)) + [1, 2, 3])
+
+
+def test_many_small_text_files_share_tasks(spark, tmp_path):
+    from keyflow.sources.files import read_lines
+
+    cores = spark.sparkContext.defaultParallelism
+    number = 32 * 5 * cores
+    for at in range(number):
+        (tmp_path / f"{at}.txt").write_text(f"{at}\r\n\n", encoding="utf-8")
+    lines = read_lines(spark, str(tmp_path))
+    assert lines.rdd.getNumPartitions() <= 4 * cores
+    assert sorted(row.value for row in lines.collect()) == sorted([str(at) for at in range(number)] + [""] * number)
