@@ -15,7 +15,8 @@ as strings: ``topic, partition, offset, key, value, timestamp``.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,3 +155,29 @@ def watch_folder(
     return stream.select(
         F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"), *extra
     )
+
+
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Streams of files that run inside the ``with`` block spend fewer tasks on small files.
+
+    Spark looks up the files of a batch in up to 10,000 tasks and then reads about 32 in
+    each. Here the cores share the look-up, and a task reads up to about 1,000 small files.
+    These are settings of the session, put back at the end: do not run two such blocks
+    of one session at a time.
+    """
+    wanted = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": str(128 * 1024),
+    }
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -263,3 +263,22 @@ def test_watched_folder_reads_each_file_once_across_restarts(spark, tmp_path):
     assert run() == first
     (landing / "b.txt").write_text("four\n", encoding="utf-8")
     assert run() == sorted(first + [("b.txt", "four")])
+
+
+def test_many_small_files_are_streamed_in_few_tasks(spark, tmp_path):
+    from keyflow.streaming.operators import to_files
+    from keyflow.streaming.sources import many_small_files, watch_folder
+
+    cores = spark.sparkContext.defaultParallelism
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    number = 32 * 5 * cores
+    for at in range(number):
+        (landing / f"{at}.txt").write_text(f"{at}\n", encoding="utf-8")
+    before = dict(spark.conf.getAll)
+    with many_small_files(spark):
+        to_files(watch_folder(spark, str(landing)).select("line"), out, str(tmp_path / "cp"))
+    assert dict(spark.conf.getAll) == before
+    written = spark.read.parquet(out)
+    assert sorted(int(row.line) for row in written.collect()) == list(range(number))
+    assert len(written.inputFiles()) <= 2 * cores
