@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -116,3 +117,17 @@ def test_keywords_use_more_tasks_for_more_text(spark, tmp_path, monkeypatch):
     chars = sum(len(line) for _, _, line in rows)
     assert f", {chars // 20 + 1}), REPARTITION_BY_NUM" in many._jdf.queryExecution().toString()
     assert sorted(map(tuple, few.collect())) == sorted(map(tuple, many.collect()))
+
+
+def test_keywords_sum_up_files_before_they_move(spark, tmp_path):
+    # Made up: a file without a name, a line without text, an empty one and lines that come twice.
+    rows = [("a", 1, "x x y"), ("a", 1, "x x y"), ("a", 2, "z"), ("b", 1, "x"), ("b", None, "y y"), ("b", None, "y y"), ("c", 1, None), ("c", 2, ""), (None, 1, "w z")]
+    spark.createDataFrame(rows, "path string, line_no int, line string").write.parquet(str(tmp_path / "text_lines.parquet"))
+    found = words.file_keywords(spark, str(tmp_path))
+    # One row per word and file moves once; what counts the files of a word is summed up before.
+    assert found._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 1
+    counts = {("a", "x"): 2, ("a", "y"): 1, ("a", "z"): 1, ("b", "x"): 1, ("b", "y"): 2, (None, "w"): 1, (None, "z"): 1}
+    files = {word: sum(other == word for _, other in counts) for _, word in counts}
+    got = {(row.path, row.word): (row["count"], row.files, round(row.weight, 9)) for row in found.collect()}
+    assert got == {key: (n, files[key[1]], round(n * math.log(3 / files[key[1]]), 9)) for key, n in counts.items()}
+    assert [row.word for row in found.where("path = 'a'").orderBy("rank").collect()] == ["x", "y", "z"]
