log_replay_batches: read each batch as it was filed, without a join

Symptom: log_replay_batches spent most of its CPU on planning; each batch of 1,000 offsets per partition ran a broadcast join and a job of its own to send it.
Evidence: three replays (336 batches) started 702 jobs; 643 tasks only listed folders and 1,794 only sent ranges. The driver held 257 to 359 MB after a collection.
Fix: records are filed with the ends of their range, and a batch opens its own folder directly. The join is left for runs that go on with other bounds.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 645 -> 252 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 36 -> 4 s, peak JVM execution memory of a task 135 -> 102 MB; at 6 GB of input CPU 2306 -> 424 s, shuffle 0.26 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 73 -> 11 s, peak JVM execution memory of a task 537 -> 604 MB; with hot keys, at 1 GB of input CPU 594 -> 252 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 32 -> 3 s, peak JVM execution memory of a task 135 -> 102 MB.

@@ -19,7 +19,7 @@ from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 from pyspark.sql.types import StructType
 
 from keyflow.session import fresh_dir
-from keyflow.streaming.operators import batch_folder, batch_ids
+from keyflow.streaming.operators import BATCH_COLUMN, batch_folder, batch_ids
 
 RANGES = "step int, topic string, partition int, from_offset bigint, until_offset bigint"
 # Batches that run side by side, each as a job of its own.
@@ -69,37 +69,55 @@ class _RangeReader(SimpleDataSourceStreamReader):
         )
 
 
-def filed_by_range(log: DataFrame, bounds: Bounds, limit: int) -> DataFrame:
-    """The records of ``log`` within ``bounds``, in one folder (``block``) per ``limit`` offsets of each partition."""
-    blocks = [
-        F.when(_within(topic, partition, start, end), F.floor((F.col("offset") - start) / limit))
-        for (topic, partition), (start, end) in bounds.items()
-    ]
-    path = fresh_dir(log.sparkSession, "replayed-log")
-    filed = log.withColumn("block", F.coalesce(*blocks, F.lit(None).cast("long"))).where("block is not null")
-    filed.repartition("block").write.partitionBy("block").parquet(path)
-    return log.sparkSession.read.schema(filed.schema).parquet(path)
-
-
-def _within(topic: str, partition: int, start: int, end: int) -> Column:
-    return (F.col("topic") == topic) & (F.col("partition") == partition) & (F.col("offset") >= start) & (F.col("offset") < end)
-
-
-def in_ranges(filed: DataFrame, ranges: list, bounds: Bounds, limit: int) -> DataFrame:
-    """Rows of the ``filed`` log whose offset lies in a range of its partition, with the range's ends.
-
-    Only the folders that hold a part of a range are opened. The ranges come as a table, not as
-    constants, so that all batches share their compiled code."""
-    blocks = set()
-    for row in ranges:
-        start = bounds[row.topic, row.partition][0]
-        blocks |= {(row.from_offset - start) // limit, (row.until_offset - 1 - start) // limit}
-    # One row per log partition, so this side stays small however long the log is.
-    columns = {name: [row[name] for row in ranges] for name in ("topic", "partition", "from_offset", "until_offset")}
-    types = pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("from_offset", pa.int64()), ("until_offset", pa.int64())])
-    ends = F.broadcast(filed.sparkSession.createDataFrame(pa.table(columns, schema=types)))
-    rows = filed.where(F.col("block").isin(sorted(blocks))).drop("block").join(ends, ["topic", "partition"])
-    return rows.where((F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset")))
+class FiledLog:
+    """The records of a log within ``bounds``, stored in one folder (a block) per ``limit`` offsets of each
+    partition, each record with the ends of its range."""
+
+    def __init__(self, log: DataFrame, bounds: Bounds, limit: int) -> None:
+        self.spark, self.bounds, self.limit = log.sparkSession, bounds, limit
+        self.path = fresh_dir(self.spark, "replayed-log")
+        ends = self._as_table([(*key, *ends) for key, ends in bounds.items()])
+        low = F.col("from_offset") + F.col(BATCH_COLUMN) * limit
+        filed = (
+            log.join(ends, ["topic", "partition"])
+            .where(_in_range())
+            .withColumn(BATCH_COLUMN, F.floor((F.col("offset") - F.col("from_offset")) / limit))
+            .withColumns({"from_offset": low, "until_offset": F.least(low + limit, "until_offset")})
+        )
+        filed.repartition(BATCH_COLUMN).write.partitionBy(BATCH_COLUMN).parquet(self.path)
+        self.columns = filed.drop(BATCH_COLUMN).schema
+        self.blocks = set(batch_ids(self.spark, self.path))
+
+    def _as_table(self, ranges: list[tuple]) -> DataFrame:
+        # One row per log partition, so this side of a join stays small however long the log is.
+        types = pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("from_offset", pa.int64()), ("until_offset", pa.int64())])
+        rows = [dict(zip(types.names, one, strict=True)) for one in ranges]
+        return F.broadcast(self.spark.createDataFrame(pa.Table.from_pylist(rows, schema=types)))
+
+    def _block(self, number: int) -> set[tuple]:
+        """The ranges whose records are in block ``number``."""
+        first = number * self.limit
+        return {(*key, start + first, min(start + first + self.limit, end)) for key, (start, end) in self.bounds.items() if start + first < end}
+
+    def read(self, ranges: list[tuple]) -> DataFrame:
+        """Records whose offset lies in one of ``ranges`` (topic, partition, first offset, exclusive end;
+        one per partition), with the ends of that range. Only the blocks that hold a part of them are opened."""
+        blocks = set()
+        for topic, partition, low, until in ranges:
+            start = self.bounds[topic, partition][0]
+            blocks |= {(low - start) // self.limit, (until - 1 - start) // self.limit}
+        folders = [batch_folder(self.path, block) for block in sorted(blocks & self.blocks)]
+        if not folders:
+            return self.spark.createDataFrame([], self.columns)
+        records = self.spark.read.schema(self.columns).parquet(*folders)
+        if len(blocks) == 1 and set(ranges) == self._block(*blocks):
+            return records
+        # A run that goes on with other bounds than before can have ranges across blocks.
+        return records.drop("from_offset", "until_offset").join(self._as_table(ranges), ["topic", "partition"]).where(_in_range())
+
+
+def _in_range() -> Column:
+    return (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset"))
 
 
 def replay(
@@ -115,14 +133,14 @@ def replay(
     """
     spark: SparkSession = log.sparkSession
     spark.dataSource.register(OffsetRanges)
-    filed = filed_by_range(log, bounds, limit)
+    filed = FiledLog(log, bounds, limit)
     listed = [[topic, partition, *ends] for (topic, partition), ends in sorted(bounds.items())]
     options = {"bounds": json.dumps(listed), "limit": str(limit), "steps": str(at_once)}
     stream = spark.readStream.format("offset_ranges").options(**options).load()
     finished = f"{checkpoint.rstrip('/')}-finished"
 
     def run(batch_id: int, ranges: list) -> None:
-        job(in_ranges(filed, ranges, bounds, limit), batch_id)
+        job(filed.read([tuple(row)[1:] for row in ranges]), batch_id)
         mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(batch_folder(finished, batch_id))
         mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(mark)
 

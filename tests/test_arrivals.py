@@ -123,6 +123,28 @@ def test_replay_runs_batches_side_by_side_within_the_limit(spark):
     assert sorted(done) == list(range(15)) and sorted(row[:3] for rows in done.values() for row in rows) == sorted(wanted)
 
 
+def test_replay_takes_whole_ranges_as_they_were_filed(spark):
+    from keyflow.streaming.replay import replay
+
+    # Records without a topic or an offset, repeated ones, and no record at all from 140 to 199.
+    rows = [("t", 0, at, "x") for at in [*range(100, 140), *range(200, 260)] * 2] + [(None, 0, 120, "x"), ("t", 0, None, None), ("u", 0, 5, None)]
+    log = spark.createDataFrame(rows, "topic string, partition int, offset long, value string")
+    checkpoint, plans, found = f"{fresh_dir(spark, 'test-replay')}/checkpoint", [], []
+
+    def job(records, batch_id):
+        plans.append(records._jdf.queryExecution().executedPlan().toString())
+        found.append([tuple(row) for row in records.collect()])
+
+    replay(log, {("t", 0): (100, 230), ("u", 0): (0, 6)}, 20, job, checkpoint)
+    assert len(plans) == 7 and not any("Join" in plan for plan in plans)
+    assert [len(some) for some in found] == [41, 40, 0, 0, 0, 40, 20]
+    # The log has grown: the next range begins where the last one ended, so it lies across two folders.
+    replay(log, {("t", 0): (100, 260), ("u", 0): (0, 6)}, 20, job, checkpoint)
+    assert [{row[4:] for row in some} for some in found[7:]] == [{(230, 250)}, {(250, 260)}]
+    wanted = [row[:4] for row in rows if row[0] and row[2]]
+    assert sorted(map(str, (row[:4] for some in found for row in some))) == sorted(map(str, wanted))
+
+
 def test_visits_end_after_a_pause(spark):
     minutes = {"a": [0, 30, 60, 91, 92], "b": [10, 5000], "": [29, 31]}
     rows = spark.createDataFrame([(ip, START + timedelta(minutes=at), 10) for ip, some in minutes.items() for at in some], "ip string, at timestamp, bytes long")
