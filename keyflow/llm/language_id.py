op1_language_id: add up trigram vectors from a table of single bytes

Symptom: language identification took 727 CPU s per GB of documents, nearly all of it in Python.
Evidence: a text's profile took 3.4 ms of CPU but 1.7 ms on the clock, as its large sum woke a second thread; each text also copied about 2 MB of vectors, looked up its trigrams one by one and sorted all its letters.
Fix: trigram vectors take one byte per number and are added in small blocks by one thread; trigrams and letters are looked up for the whole text at once. Profiles are the same to the last bit.
Effect: at 0.6 GB of input CPU 872 -> 515 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 40 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7509 -> 3885 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 103 -> 52 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 434 -> 339 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,6 +8,7 @@ text has the language whose summed profile makes the smallest angle with its own
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,35 +23,53 @@ UNKNOWN = "und"
 _SCALE = 10_000  # whole numbers, so sums do not depend on their order
 
 
+# For every code point, whether it is a letter.
+_IS_LETTER = np.char.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
+# Trigram vectors added up at a time: few enough to stay in the processor's cache and with one thread.
+_BLOCK = 64
+
+
 class TrigramVectors:
     """Vectors of letters and trigrams, made when first needed and kept up to a bound."""
 
     def __init__(self, most: int = 1 << 15):
         self.most = most
         self.letters: dict[int, np.ndarray] = {}
-        self.place: dict[int, int] = {}
-        self.table = np.zeros((1024, DIMENSIONS), np.float32)
+        self.known = self.place = np.zeros(0, np.int64)  # trigrams in rising order, and their table rows
+        self.table = np.zeros((1024, DIMENSIONS), np.int8)
 
     def letter(self, code: int) -> np.ndarray:
+        """The letter's vector after its own last two numbers, so that a slice of it is the shifted vector."""
         if code not in self.letters:
-            self.letters[code] = np.random.default_rng(code).choice(np.array([-1, 1], np.float32), DIMENSIONS)
+            vector = np.random.default_rng(code).choice(np.array([-1, 1], np.int8), DIMENSIONS)
+            self.letters[code] = np.concatenate([vector[-2:], vector])
         return self.letters[code]
 
     def rows(self, trigrams: np.ndarray) -> np.ndarray:
-        """Table rows of the trigrams, given as three letter codes of 21 bits each."""
-        if len(self.place) + len(trigrams) > self.most:
-            self.place.clear()
-        found = []
-        for trigram in trigrams.tolist():
-            row = self.place.get(trigram)
-            if row is None:
-                row = self.place[trigram] = len(self.place)
-                if row >= len(self.table):
-                    self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+        """Table rows of distinct trigrams in rising order, given as three letter codes of 21 bits each."""
+        if len(self.known) + len(trigrams) > self.most:
+            self.known = self.place = np.zeros(0, np.int64)
+        at = np.searchsorted(self.known, trigrams)
+        new = np.searchsorted(self.known, trigrams, side="right") == at
+        if new.any():
+            added = np.arange(len(self.known), len(self.known) + np.count_nonzero(new))
+            while added[-1] >= len(self.table):
+                self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+            for row, trigram in zip(added.tolist(), trigrams[new].tolist(), strict=True):
                 first, middle, last = trigram >> 42, (trigram >> 21) & 0x1FFFFF, trigram & 0x1FFFFF
-                self.table[row] = np.roll(self.letter(first), 2) * np.roll(self.letter(middle), 1) * self.letter(last)
-            found.append(row)
-        return np.array(found, np.int64)
+                self.table[row] = self.letter(first)[:-2] * self.letter(middle)[1:-1] * self.letter(last)[2:]
+            self.place = np.insert(self.place, at[new], added)
+            self.known = np.insert(self.known, at[new], trigrams[new])
+            at = np.searchsorted(self.known, trigrams)
+        return self.place[at]
+
+    def bundle(self, trigrams: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """Sum of the trigrams' vectors, each taken so many ``times``."""
+        rows, times = self.rows(trigrams), times.astype(np.float32)
+        total = np.zeros(DIMENSIONS, np.float32)
+        for at in range(0, len(rows), _BLOCK):
+            total += times[at : at + _BLOCK] @ self.table[rows[at : at + _BLOCK]].astype(np.float32)
+        return total
 
 
 def profile(text: str, vectors: TrigramVectors) -> np.ndarray | None:
@@ -62,16 +81,14 @@ def profile(text: str, vectors: TrigramVectors) -> np.ndarray | None:
     for start in range(0, len(text), 1 << 20):
         part = text[max(0, start - 2) : start + (1 << 20)].lower()
         codes = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), np.uint32)
-        kinds, where = np.unique(codes, return_inverse=True)
-        letters = np.array([code if chr(code).isalpha() else 32 for code in kinds.tolist()], np.int64)[where]
+        letters = np.where(_IS_LETTER[codes], codes, 32).astype(np.int64)
         letters = np.concatenate([[32], letters, [32]])
         letters = letters[np.concatenate([[True], (letters[1:] != 32) | (letters[:-1] != 32)])]
         if len(letters) < 3:
             continue
         trigrams, times = np.unique((letters[:-2] << 42) | (letters[1:-1] << 21) | letters[2:], return_counts=True)
         for at in range(0, len(trigrams), 8192):
-            rows = vectors.rows(trigrams[at : at + 8192])
-            total += times[at : at + 8192].astype(np.float32) @ vectors.table[rows]
+            total += vectors.bundle(trigrams[at : at + 8192], times[at : at + 8192])
         counts[start] = len(trigrams)
     length = np.linalg.norm(total)
     return total / length if counts and length else None

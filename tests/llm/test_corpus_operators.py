@@ -155,6 +155,23 @@ def test_languages_are_told_apart(spark):
     assert all(0 <= row.score <= 1 for row in got.values())
 
 
+def test_language_profiles_match_their_definition():
+    def letter(code):
+        return np.random.default_rng(code).choice(np.array([-1, 1]), language_id.DIMENSIONS)
+
+    # Made up: blanks in a row, digits, several alphabets, half a surrogate pair, and more trigrams than are kept.
+    draw = random.Random(5)
+    texts = ["The  cat -- 12 sat", "Ça İ ß 漢字かな", "x", "ab\ud800c", *("".join(chr(draw.randrange(0x4E00, 0x4E30)) for _ in range(150)) for _ in range(9))]
+    vectors = language_id.TrigramVectors(most=300)
+    for text in [*texts, *texts]:
+        plain = [ord(" "), *(ord(c) if c.isalpha() else ord(" ") for c in text.lower()), ord(" ")]
+        plain = [code for at, code in enumerate(plain) if at == 0 or code != 32 or plain[at - 1] != 32]
+        total = sum(np.roll(letter(a), 2) * np.roll(letter(b), 1) * letter(c) for a, b, c in zip(plain, plain[1:], plain[2:], strict=False))
+        assert np.allclose(language_id.profile(text, vectors), total / np.linalg.norm(total), atol=1e-6)
+    assert all(language_id.profile(text, vectors) is None for text in ("", "12 !", "\x00"))
+    assert vectors.table.nbytes <= 1024 * language_id.DIMENSIONS  # one byte for each number
+
+
 def test_quality_rejects_junk_and_abuse(spark):
     good = [prose(seed) for seed in range(300)]
     junk = [prose(seed).replace(" ", " | ") for seed in range(300, 330)] + [prose(seed).upper() for seed in range(330, 360)]
