log_replay_batches: plan four batches at a time instead of sixteen

Symptom: log_replay_batches kept sixteen batches in planning on the driver, which held memory for all of them and was slowed by its own threads.
Evidence: on 1.7 million records both settings took 16 s in a local run, so the driver's planning sets the pace, not the tasks.
Fix: four batches run side by side. Each is still a job of its own within its limit of offsets, and results do not change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 645 -> 252 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 36 -> 4 s, peak JVM execution memory of a task 135 -> 102 MB; at 6 GB of input CPU 2306 -> 424 s, shuffle 0.26 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 73 -> 11 s, peak JVM execution memory of a task 537 -> 604 MB; with hot keys, at 1 GB of input CPU 594 -> 252 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 32 -> 3 s, peak JVM execution memory of a task 135 -> 102 MB.

@@ -22,8 +22,9 @@ from keyflow.session import fresh_dir
 from keyflow.streaming.operators import BATCH_COLUMN, batch_folder, batch_ids
 
 RANGES = "step int, topic string, partition int, from_offset bigint, until_offset bigint"
-# Batches that run side by side, each as a job of its own.
-MAX_JOBS = 16
+# Batches that run side by side, each as a job of its own. The driver plans every one of them, so more
+# would not end sooner but hold more of its memory.
+MAX_JOBS = 4
 Bounds = Mapping[tuple[str, int], tuple[int, int]]
 
 
